@@ -397,3 +397,10 @@ def rate_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_geography_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "tract_extracts")
     return audits.duplicate_geographies(raw.withColumn(YEAR, year_from_name(F.col("source_file"))), GEO)
+
+
+def dataset_name_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset name and year of every extract file, from its name."""
+    from equiscope.plans.extract_runs import dataset_names
+
+    return dataset_names(read_table(spark, tables_dir, "extract_files"))

@@ -104,7 +104,11 @@ panel AS (
 
 
 def _measures(table: str, key: str, suffix: str) -> str:
-    return f"""WITH {_panel(table, key, suffix)},
+    return _measures_over(_panel(table, key, suffix), key)
+
+
+def _measures_over(panel_cte: str, key: str) -> str:
+    return f"""WITH {panel_cte},
 rates AS (SELECT YEAR, {key}, {RATE_COLUMNS_SQL} FROM panel),
 measures AS (SELECT *, {_DISPARITY_SQL} FROM rates)"""
 
@@ -164,6 +168,11 @@ SELECT CAST({key} AS BIGINT), RANK, {labels},
 FROM ranked"""
 
 
+def equity_report_over(panel_cte: str, key: str) -> str:
+    """The equity report over a clean panel given as a CTE named ``panel`` (YEAR, key, cells)."""
+    return _measures_over(panel_cte, key) + _ranked(key, _ALL_FROM_2005) + _labelled(key)
+
+
 _METRO = ("metro_extracts", "CBSA", "metros.csv")
 _TRACT = ("tract_extracts", "GEOID", "tracts.csv")
 _ALL_FROM_2005 = "YEAR >= 2005"
