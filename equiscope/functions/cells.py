@@ -1,88 +1,163 @@
-"""Row-wise arithmetic over census cells, built from Spark column expressions.
+"""Row-wise arithmetic over census cells, as Spark SQL expressions.
+
+Formulas are composed as :class:`Expr` values (Spark SQL expression text)
+with ``+``, ``-`` and ``*``, and handed to Spark as one column each through
+:attr:`Expr.col`.  Spark parses the text once on the JVM, where building the
+same tree call by call from Python would cost one round trip per node;
+either way the result is an ordinary column that Catalyst optimises and
+compiles into generated code.
 
-All functions return :class:`pyspark.sql.Column` objects, so they stay inside
-whole-stage code generation and work on any DataFrame that carries the cells.
 A missing cell makes every sum and ratio that uses it missing: nothing is
 silently treated as zero.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INFINITY = float("inf")
+INFINITY = "CAST('Infinity' AS DOUBLE)"
+
+
+@dataclass(frozen=True)
+class Expr:
+    """A Spark SQL expression; arithmetic builds bracketed sums and products."""
+
+    sql: str
+
+    def __add__(self, other) -> Expr:
+        return Expr(f"({self.sql} + {sql_of(other)})")
+
+    def __radd__(self, other) -> Expr:
+        return Expr(f"({sql_of(other)} + {self.sql})")
+
+    def __sub__(self, other) -> Expr:
+        return Expr(f"({self.sql} - {sql_of(other)})")
+
+    def __rsub__(self, other) -> Expr:
+        return Expr(f"({sql_of(other)} - {self.sql})")
+
+    def __mul__(self, other) -> Expr:
+        return Expr(f"({self.sql} * {sql_of(other)})")
+
+    @property
+    def col(self) -> Column:
+        return F.expr(self.sql)
+
+    def alias(self, name: str) -> Column:
+        return F.expr(f"{self.sql} AS {quote(name)}")
+
 
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def cell(table: str, n: int) -> Column:
-    """Cell ``n`` of census ``table`` as a double column."""
-    return F.col(f"{table}e{n}").cast("double")
 
+def sql_of(x) -> str:
+    """SQL text of an operand: an Expr, a number (as a double) or a column name."""
+    if isinstance(x, Expr):
+        return x.sql
+    if isinstance(x, bool):
+        raise TypeError("booleans are not cell values")
+    if isinstance(x, (int, float)):
+        return f"{float(x)!r}D"
+    if isinstance(x, str):
+        return quote(x)
+    raise TypeError(f"not an expression: {x!r}")
 
-def add(cols: list[Column]) -> Column:
-    """Left fold of ``+``: null if any operand is null."""
-    if not cols:
+
+def column(x) -> Column:
+    """A Column from an Expr, a column name or a Column."""
+    if isinstance(x, Column):
+        return x
+    if isinstance(x, str):
+        return F.col(x)
+    return x.col
+
+
+def named(x, name: str) -> Column:
+    return x.alias(name) if isinstance(x, Expr) else column(x).alias(name)
+
+
+def ref(name: str) -> Expr:
+    """A column of the frame as an expression."""
+    return Expr(quote(name))
+
+
+def cell(table: str, n: int) -> Expr:
+    """Cell ``n`` of census ``table`` as a double."""
+    return Expr(f"CAST({quote(f'{table}e{n}')} AS DOUBLE)")
+
+
+def add(terms: list[Expr]) -> Expr:
+    """Sum of the terms, null if any is null."""
+    if not terms:
         raise ValueError("a sum needs at least one cell")
-    return functools.reduce(operator.add, cols)
+    if len(terms) == 1:
+        return terms[0]
+    return Expr("(" + " + ".join(t.sql for t in terms) + ")")
 
 
-def cells(table: str, *numbers: int) -> Column:
+def cells(table: str, *numbers: int) -> Expr:
     """Sum of an explicit list of cells of one table."""
     return add([cell(table, n) for n in numbers])
 
 
-def cell_range(table: str, start: int, end: int, step: int = 1) -> Column:
+def cell_range(table: str, start: int, end: int, step: int = 1) -> Expr:
     """Sum of cells start, start + step, ..., up to and including ``end``."""
-    numbers = list(range(start, end + 1, step))
-    return cells(table, *numbers)
+    return cells(table, *range(start, end + 1, step))
 
 
-def div(numerator: Column, denominator: Column) -> Column:
+def div(numerator, denominator) -> Expr:
     """IEEE division that never raises, whatever the session's ANSI setting.
 
     x / 0 is +Infinity or -Infinity by the sign of x, 0 / 0 is NaN and a null
     operand gives null.  Plain ``/`` raises under ANSI mode and ``try_divide``
     returns null; either would move such rows in a ranking.
     """
-    return F.when(denominator == 0, numerator * F.lit(INFINITY)).otherwise(numerator / denominator)
+    n, d = sql_of(numerator), sql_of(denominator)
+    return Expr(f"(CASE WHEN {d} = 0 THEN {n} * {INFINITY} ELSE {n} / {d} END)")
 
 
-def share(numerator: Column, denominator: Column) -> Column:
+def share(numerator, denominator) -> Expr:
     """N / D, where D is a published total or a sum of parts."""
     return div(numerator, denominator)
 
 
-def share_of_parts(part: Column, rest: Column) -> Column:
+def share_of_parts(part: Expr, rest: Expr) -> Expr:
     """N / (N + rest): the share of ``part`` in a universe made of two sums."""
     return div(part, part + rest)
 
 
-def complement_share(above: Column, below: Column) -> Column:
+def complement_share(above, below) -> Expr:
     """1 - (A / (A + B)), kept in exactly this floating-point form.
 
     Writing it as B / (A + B) can differ in the last bit and change ties.
     """
-    return F.lit(1.0) - div(above, above + below)
+    a, b = _expr(above), _expr(below)
+    return 1.0 - div(a, a + b)
 
 
-def complement_of_total(above: Column, total: Column) -> Column:
+def complement_of_total(above, total) -> Expr:
     """1 - (A / T) for a published total T."""
-    return F.lit(1.0) - div(above, total)
+    return 1.0 - div(above, total)
 
 
-def net_share(numerator: Column, universe: Column, excluded: Column) -> Column:
+def net_share(numerator, universe, excluded) -> Expr:
     """N / (D - X): a share whose universe leaves out the ``excluded`` sum."""
-    return div(numerator, universe - excluded)
+    return div(numerator, _expr(universe) - _expr(excluded))
 
 
-def odds(p: Column) -> Column:
+def odds(p) -> Expr:
     """p / (1 - p); a proportion of one gives +Infinity."""
-    return div(p, F.lit(1.0) - p)
+    return div(p, 1.0 - _expr(p))
 
 
-def odds_ratio(p: Column, q: Column) -> Column:
+def odds_ratio(p, q) -> Expr:
     """Odds of ``p`` over odds of ``q``, as a ratio of the two odds."""
     return div(odds(p), odds(q))
+
+
+def _expr(x) -> Expr:
+    return x if isinstance(x, Expr) else Expr(sql_of(x))

@@ -175,23 +175,23 @@ def net_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ABOVE, BELOW, then PROP_BELOW from the two, for years from 2008."""
     rows = metro_rows(spark, tables_dir).where(F.col(YEAR) >= 2008)
-    cells = latest_panel(rows, KEY, ["loaded_at", "source_file", *K.ALL_CELLS])
-    return U.derive_columns(cells, [YEAR, KEY], [
+    derived = U.derive([
         ("ABOVE", lambda d: C.cell_range("B18130", 5, 40, 7)),
         ("BELOW", lambda d: C.cell_range("B18130", 4, 39, 7)),
         ("PROP_BELOW", lambda d: C.complement_share(d["ABOVE"], d["BELOW"])),
     ])
+    return latest_columns(rows, KEY, derived)
 
 
 def odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _wide(spark, tables_dir, ["Employed_no_disability"], since_2005=True)
     return p.select(YEAR, KEY, F.col("Employed_no_disability").alias("P"),
-                    C.odds(F.col("Employed_no_disability")).alias("ODDS"))
+                    C.odds("Employed_no_disability").alias("ODDS"))
 
 
 def odds_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _wide(spark, tables_dir, _EMPLOYED, since_2005=True)
-    p, q = F.col("Employed_disability"), F.col("Employed_no_disability")
+    p, q = "Employed_disability", "Employed_no_disability"
     return w.select(YEAR, KEY, C.odds(p).alias("ODDS_DISABILITY"), C.odds(q).alias("ODDS_NO_DISABILITY"),
                     C.odds_ratio(p, q).alias("ODDS_RATIO"))
 

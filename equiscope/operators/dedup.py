@@ -18,7 +18,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     choice deterministic.
     """
     keep = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    ordering = F.struct(*[F.col(o) for o in order])
-    payload = F.struct(*[F.col(c) for c in keep])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in keep])
+    payload = "struct(" + ", ".join(_q(c) for c in keep) + ")"
+    ordering = "struct(" + ", ".join(_q(o) for o in order) + ")"
+    picked = df.groupBy(*keys).agg(F.expr(f"max_by({payload}, {ordering}) AS _row"))
+    return picked.select(*keys, "_row.*")
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

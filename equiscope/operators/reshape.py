@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,18 +33,25 @@ def drop_by_prefix(df: DataFrame, prefixes: Sequence[str] = (), names: Sequence[
     return df.drop(*[c for c in df.columns if c in doomed])
 
 
-def derive_columns(df: DataFrame, keep: Sequence[str],
-                   steps: Sequence[tuple[str, Callable[[dict[str, Column]], Column]]]) -> DataFrame:
-    """Compute columns in order, later ones from earlier ones; keep only those and ``keep``.
+def derive(steps: Sequence[tuple[str, Callable[[dict], object]]]) -> dict:
+    """Expressions computed in order, each step seeing the ones before it by name.
 
-    Each step is ``(name, f)`` where ``f`` receives the columns derived so far
-    by name.  Earlier expressions are inlined into later ones, so the whole
-    sequence is one projection that Catalyst can simplify and generate code for.
+    Each step is ``(name, f)`` where ``f`` receives the expressions derived so
+    far.  Earlier expressions are inlined into later ones, so the sequence
+    becomes one projection that Catalyst can simplify and generate code for.
     """
-    derived: dict[str, Column] = {}
+    derived: dict = {}
     for name, build in steps:
         derived[name] = build(dict(derived))
-    return df.select(*keep, *[c.alias(n) for n, c in derived.items()])
+    return derived
+
+
+def derive_columns(df: DataFrame, keep: Sequence[str],
+                   steps: Sequence[tuple[str, Callable[[dict], object]]]) -> DataFrame:
+    """Compute columns in order, later ones from earlier ones; keep only those and ``keep``."""
+    from equiscope.functions.cells import named
+
+    return df.select(*keep, *[named(e, n) for n, e in derive(steps).items()])
 
 
 def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],

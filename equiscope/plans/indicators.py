@@ -30,8 +30,10 @@ def ensure_cells(panel: DataFrame, cells: Sequence[str] = K.ALL_CELLS) -> DataFr
     but never chosen for those years.
     """
     present = set(panel.columns)
-    missing = {c: F.lit(None).cast("double") for c in cells if c not in present}
-    return panel.withColumns(missing) if missing else panel
+    missing = [c for c in cells if c not in present]
+    if not missing:
+        return panel
+    return panel.select("*", *[F.expr(f"CAST(NULL AS DOUBLE) AS {C.quote(c)}") for c in missing])
 
 
 def vintage_of(year: Column) -> Column:
@@ -43,26 +45,26 @@ def vintage_of(year: Column) -> Column:
     )
 
 
-def rate(measure: K.Measure, year: Column) -> Column:
-    """The measure's value, choosing among its formula layouts by year."""
-    out = None
+def rate(measure: K.Measure, year: str = YEAR) -> C.Expr:
+    """The measure's value, choosing among its formula layouts by year (null outside them)."""
+    y = C.quote(year)
+    branches = []
     for v in measure.vintages:
         if v.first is None and v.last is None:
             return v.formula()
         if v.last is None:
-            cond = year >= v.first
+            cond = f"{y} >= {v.first}"
         elif v.first is None:
-            cond = year <= v.last
+            cond = f"{y} <= {v.last}"
         else:
-            cond = year.between(v.first, v.last)
-        out = F.when(cond, v.formula()) if out is None else out.when(cond, v.formula())
-    return out
+            cond = f"{y} BETWEEN {v.first} AND {v.last}"
+        branches.append(f"WHEN {cond} THEN {v.formula().sql}")
+    return C.Expr("(CASE " + " ".join(branches) + " END)")
 
 
-def measure_columns(names: Sequence[str], year: Column | None = None) -> dict[str, Column]:
-    """Column expressions of the named measures (rates and odds ratios)."""
-    year = F.col(YEAR) if year is None else year
-    exprs: dict[str, Column] = {}
+def measure_exprs(names: Sequence[str], year: str = YEAR) -> dict[str, C.Expr]:
+    """Expressions of the named measures (rates and odds ratios)."""
+    exprs: dict[str, C.Expr] = {}
     for name in names:
         if name in K.DISPARITIES:
             p, q = K.DISPARITIES[name]
@@ -72,14 +74,15 @@ def measure_columns(names: Sequence[str], year: Column | None = None) -> dict[st
     return exprs
 
 
+def measure_columns(names: Sequence[str], year: str = YEAR) -> dict[str, Column]:
+    """Columns of the named measures, each aliased to its name."""
+    return {n: e.alias(n) for n, e in measure_exprs(names, year).items()}
+
+
 def measure_frame(panel: DataFrame, key: str, names: Sequence[str] = K.WIDE_ORDER,
                   carry: Sequence[str] = ()) -> DataFrame:
     """(YEAR, key, *carry, *names): one row per panel row, cells replaced by measures."""
-    exprs = measure_columns(names)
-    return ensure_cells(panel).select(
-        F.col(YEAR), F.col(key), *[F.col(c) for c in carry],
-        *[e.alias(n) for n, e in exprs.items()],
-    )
+    return ensure_cells(panel).select(YEAR, key, *carry, *measure_columns(names).values())
 
 
 def latest_measures(rows: DataFrame, key: str, names: Sequence[str] = K.WIDE_ORDER) -> DataFrame:
@@ -92,15 +95,14 @@ def latest_measures(rows: DataFrame, key: str, names: Sequence[str] = K.WIDE_ORD
     return latest_per_key(narrow, [YEAR, key], ["loaded_at", "source_file"], [YEAR, key, *names])
 
 
-def latest_columns(rows: DataFrame, key: str, exprs: dict[str, Column]) -> DataFrame:
+def latest_columns(rows: DataFrame, key: str, exprs: dict) -> DataFrame:
     """Row-wise expressions of the latest delivery per (YEAR, key).
 
     The expressions are computed before the shuffle, so only their results
     travel, not the cells they read.
     """
-    narrow = ensure_cells(rows).select(
-        F.col(YEAR), F.col(key), F.col("loaded_at"), F.col("source_file"),
-        *[e.alias(n) for n, e in exprs.items()])
+    narrow = ensure_cells(rows).select(YEAR, key, "loaded_at", "source_file",
+                                       *[C.named(e, n) for n, e in exprs.items()])
     return latest_per_key(narrow, [YEAR, key], ["loaded_at", "source_file"], [YEAR, key, *exprs])
 
 

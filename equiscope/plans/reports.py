@@ -17,7 +17,6 @@ they stay inside generated code.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +34,14 @@ AGE_REPORT_NAMES = K.AGE_NAMES
 EQUITY_REPORT_NAMES = DISABILITY_REPORT_NAMES + AGE_REPORT_NAMES
 
 
-def _lookup(mapping: dict[str, str], col: Column) -> Column:
-    m = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    return F.element_at(m, col)
+def _lookup(mapping: dict[str, str], name: str, alias: str) -> Column:
+    """``mapping[name]`` as one literal-map expression; unknown names give null."""
+    pairs = ", ".join(f"{_lit(k)}, {_lit(v)}" for k, v in mapping.items())
+    return F.expr(f"element_at(map({pairs}), `{name}`) AS `{alias}`")
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def is_descending(name: Column) -> Column:
@@ -77,9 +81,9 @@ def label_long(ranked: DataFrame, key: str) -> DataFrame:
     return kinds.select(
         F.col(key),
         F.col("_V").alias("VALUE"),
-        _lookup({m.name: m.topic for m in K.ALL_MEASURES}, name).alias("TOPIC_AREA"),
-        _lookup({m.name: m.group for m in K.ALL_MEASURES}, name).alias("EQUITY_GROUP"),
-        _lookup({m.name: m.characteristic for m in K.ALL_MEASURES}, name).alias("EQUITY_CHARACTERISTIC"),
+        _lookup({m.name: m.topic for m in K.ALL_MEASURES}, "MEASURE_NAME", "TOPIC_AREA"),
+        _lookup({m.name: m.group for m in K.ALL_MEASURES}, "MEASURE_NAME", "EQUITY_GROUP"),
+        _lookup({m.name: m.characteristic for m in K.ALL_MEASURES}, "MEASURE_NAME", "EQUITY_CHARACTERISTIC"),
         measure.alias("MEASURE"),
         year_label(F.col(YEAR)).alias("YEAR"),
     )
