@@ -61,3 +61,42 @@ def test_row_index_and_descending_positions(spark):
     assert idx == {(2010, 12060): 1, (2010, 33460): 2, (2010, 47900): 3, (2011, 5): 1}
     pos = {(r.YEAR, r.CBSA): r.POSITION for r in sort_by_key(df, ["YEAR"], "CBSA").collect()}
     assert pos[(2010, 47900)] == 1 and pos[(2010, 12060)] == 3
+
+
+def _split_ranks(spark, rows, descending, split_above, key_type="long"):
+    df = spark.createDataFrame([(2010, k, v) for k, v in rows], f"YEAR int, CBSA {key_type}, VALUE double")
+    out = average_rank(df, ["YEAR"], "VALUE", "CBSA", descending, split_above=split_above).collect()
+    return {r.CBSA: r.RANK for r in out}
+
+
+@settings(max_examples=10, deadline=None)
+@given(values, st.booleans(), st.integers(1, 6))
+def test_split_groups_match_brute_force(spark, vals, descending, split_above):
+    keys = random.Random(len(vals) + 7).sample(range(1000), len(vals))
+    got = _split_ranks(spark, list(zip(keys, vals)), descending, split_above)
+    assert [got[k] for k in keys] == r_rank(vals, keys, descending)
+
+
+def test_big_group_split_into_ranges_is_exact(spark):
+    # Made-up rows: many ties, a hot value, missing values and text keys in both directions.
+    rng = random.Random(3)
+    pool = [0.0, 0.5, 1.0, float("inf"), float("-inf"), None, float("nan")]
+    vals = [rng.choice(pool) if rng.random() < 0.4 else round(rng.uniform(-3, 3), 2) for _ in range(3000)]
+    keys = [f"{rng.randrange(10**11):011d}" for _ in range(3000)]
+    keys = list(dict.fromkeys(keys))
+    vals = vals[:len(keys)]
+    for descending in (False, True):
+        got = _split_ranks(spark, list(zip(keys, vals)), descending, 40, "string")
+        want = r_rank(vals, keys, descending)
+        assert [got[k] for k in keys] == want
+
+
+def test_split_keeps_small_groups_whole_and_groups_apart(spark):
+    rows = [(2010 + (i % 3), i, float(i % 17)) for i in range(600)] + [(2013, 1, 1.0)]
+    df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
+    got = {(r.YEAR, r.CBSA): r.RANK for r in
+           average_rank(df, ["YEAR"], "VALUE", "CBSA", True, split_above=30).collect()}
+    for year in (2010, 2011, 2012, 2013):
+        mine = [(k, v) for y, k, v in rows if y == year]
+        want = r_rank([v for _, v in mine], [k for k, _ in mine], True)
+        assert [got[(year, k)] for k, _ in mine] == want
