@@ -404,3 +404,13 @@ def dataset_name_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     from equiscope.plans.extract_runs import dataset_names
 
     return dataset_names(read_table(spark, tables_dir, "extract_files"))
+
+
+def metro_tract_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro rates as delivered beside the same rates rebuilt from their tracts, with the gap."""
+    return T.metro_tract_consistency(metro_rows(spark, tables_dir), tract_rows(spark, tables_dir))
+
+
+def tract_disparity_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts in their metro's worst tenth on the employment odds ratio three or more years running."""
+    return T.disparity_hotspots(tract_rows(spark, tables_dir))

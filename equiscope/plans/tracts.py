@@ -15,8 +15,8 @@ from equiscope import catalogue as K
 from equiscope.operators.dedup import latest_per_key
 from equiscope.operators.ranking import average_rank
 from equiscope.operators.reshape import unpivot_measures
-from equiscope.operators.stats import approx_percent_rank, approx_quartiles, finite_summary
-from equiscope.plans.indicators import YEAR, latest_panel, measure_frame
+from equiscope.operators.stats import approx_percent_rank, approx_quartiles, finite, finite_summary
+from equiscope.plans.indicators import YEAR, latest_measures, latest_panel, measure_frame
 from equiscope.plans.reports import equity_report, is_descending
 
 GEO = "GEOID"
@@ -48,10 +48,20 @@ def rank_within_metro(rows: DataFrame) -> DataFrame:
     long = tract_rates_long(rows).where((F.col(YEAR) >= K.FIRST_DISABILITY_YEAR) & F.col(METRO).isNotNull())
     group = [YEAR, METRO, "MEASURE_NAME"]
     ranked = average_rank(long, group, "VALUE", GEO, is_descending(F.col("MEASURE_NAME")), "RANK_IN_METRO")
-    ranked = ranked.withColumn("N_IN_METRO", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    ranked = ranked.join(group_sizes(long, group, "N_IN_METRO"), group)
     return ranked.select(YEAR, METRO, GEO, "MEASURE_NAME", "VALUE", "RANK_IN_METRO", "N_IN_METRO")
 
 
+def group_sizes(df: DataFrame, group, name: str) -> DataFrame:
+    """Rows per group, as a grouped count (combined map-side).
+
+    A window count would put each whole group, such as a metro holding a
+    third of all tracts, into one task; the count table has one row per
+    group and is joined back on the group keys.
+    """
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
+
+
 def rollup_to_metros(rows: DataFrame) -> DataFrame:
     """Metro cells as sums of their tracts' latest cells (null only if all are null)."""
     panel = latest_panel(rows, GEO, [METRO, *ORDER, *K.ALL_CELLS]).where(F.col(METRO).isNotNull())
@@ -92,3 +102,82 @@ def merge_tract_panel(rows: DataFrame) -> DataFrame:
 
 def tract_equity_report(rows: DataFrame) -> DataFrame:
     return equity_report(rows, GEO)
+
+
+def _rollup_with_counts(rows: DataFrame) -> DataFrame:
+    """Metro cells summed over their tracts' latest deliveries, with the tract count."""
+    panel = latest_panel(rows, GEO, [METRO, *ORDER, *K.ALL_CELLS]).where(F.col(METRO).isNotNull())
+    sums = [F.sum(c).alias(c) for c in K.ALL_CELLS]
+    return panel.groupBy(YEAR, METRO).agg(F.count(F.lit(1)).alias("N_TRACTS"), *sums)
+
+
+def metro_tract_consistency(metro_rows: DataFrame, tract_rows: DataFrame,
+                            names=K.RATE_NAMES + K.DISPARITY_NAMES) -> DataFrame:
+    """Each metro rate as delivered beside the same rate rebuilt from its tracts.
+
+    Both sides are one row per metro-year (the metro side its latest
+    delivery, the tract side the sums of its tracts' latest cells), so the
+    full outer join on (YEAR, CBSA) is between two tables the size of the
+    metro panel, whatever the number of tracts.  The result is long, one row
+    per metro-year and measure, with ``DIFF = ROLLUP_VALUE - METRO_VALUE``;
+    a metro-year present on one side only keeps its row with nulls on the
+    other.  Disability measures start in their first published year.
+    """
+    names = list(names)
+    delivered = latest_measures(metro_rows, METRO, names)
+    rebuilt = measure_frame(_rollup_with_counts(tract_rows), METRO, names, carry=("N_TRACTS",))
+    left = delivered.select(YEAR, METRO, *[F.col(n).alias(f"m_{n}") for n in names])
+    right = rebuilt.select(YEAR, METRO, "N_TRACTS", *[F.col(n).alias(f"r_{n}") for n in names])
+    both = left.join(right, [YEAR, METRO], "full")
+    pairs = ", ".join(f"'{n}', `m_{n}`, `r_{n}`" for n in names)
+    long = both.select(YEAR, METRO, F.coalesce("N_TRACTS", F.lit(0)).alias("N_TRACTS"),
+                       F.expr(f"stack({len(names)}, {pairs}) AS (MEASURE_NAME, METRO_VALUE, ROLLUP_VALUE)"))
+    early = F.col("MEASURE_NAME").isin(list(K.DISABILITY_NAMES + K.DISPARITY_NAMES)) & (
+        F.col(YEAR) < K.FIRST_DISABILITY_YEAR)
+    return long.where(~early).select(
+        YEAR, METRO, "MEASURE_NAME", "N_TRACTS", "METRO_VALUE", "ROLLUP_VALUE",
+        (F.col("ROLLUP_VALUE") - F.col("METRO_VALUE")).alias("DIFF"))
+
+
+def disparity_hotspots(rows: DataFrame, measure: str = "Employ_disparity", share: float = 0.1,
+                       min_years: int = 3) -> DataFrame:
+    """Tracts in the worst ``share`` of their metro on a disparity for ``min_years``+ years running.
+
+    The disparity is an odds ratio of people with a disability against
+    people without one, so the lowest values are the widest gaps.  Measures
+    come from each tract-year's latest delivery, from the first year
+    disability tables were published; tracts outside any metro and values
+    that are not finite numbers are left out.
+    """
+    wide = latest_tract_measures(rows, [measure])
+    value = finite(F.col(measure))
+    scored = (wide.where((F.col(YEAR) >= K.FIRST_DISABILITY_YEAR) & F.col(METRO).isNotNull())
+              .select(YEAR, METRO, GEO, value.alias("VALUE")))
+    return worst_share_runs(scored, share, min_years)
+
+
+def worst_share_runs(scored: DataFrame, share: float, min_years: int) -> DataFrame:
+    """Runs of consecutive years a tract sits in the lowest ``share`` of its metro.
+
+    ``scored`` holds (YEAR, CBSA, GEOID, VALUE), one row per tract-year.  A
+    tract-year is in the lowest share when, among the tracts of its metro
+    that year with a value, its average rank from the lowest value is at
+    most ``share`` times their number; so a metro with fewer than
+    1/``share`` such tracts flags none.  Runs are found per tract and metro
+    as gaps-and-islands (year minus the flag's position among that tract's
+    flagged years), with windows over one tract's own years only, so a metro
+    holding a third of all tracts is still spread over many tasks.  One row
+    per run of at least ``min_years`` years.
+    """
+    valued = scored.where(F.col("VALUE").isNotNull())
+    group = [YEAR, METRO]
+    ranked = average_rank(valued, group, "VALUE", GEO, False, "RANK_FROM_LOWEST")
+    ranked = ranked.join(group_sizes(valued, group, "N_IN_METRO"), group)
+    flagged = ranked.where(F.col("RANK_FROM_LOWEST") <= F.lit(share) * F.col("N_IN_METRO"))
+    step = F.row_number().over(Window.partitionBy(GEO, METRO).orderBy(YEAR))
+    runs = flagged.withColumn("_run", F.col(YEAR) - step)
+    out = runs.groupBy(GEO, METRO, "_run").agg(
+        F.min(YEAR).alias("FIRST_YEAR"), F.max(YEAR).alias("LAST_YEAR"),
+        F.count(F.lit(1)).alias("N_YEARS"), F.min("VALUE").alias("LOWEST_VALUE"))
+    return (out.where(F.col("N_YEARS") >= min_years)
+            .select(GEO, METRO, "FIRST_YEAR", "LAST_YEAR", "N_YEARS", "LOWEST_VALUE"))
