@@ -49,6 +49,7 @@ def average_rank(
     descending: bool | str | Column = False,
     rank_col: str = "RANK",
     split_above: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the average rank of ``value`` within each ``by`` group.
 
@@ -62,6 +63,10 @@ def average_rank(
     number of rows in the ranges before it, so ranks stay exact.  Cut points
     come from an exact percentile over a hash-chosen sample, which makes them
     a function of the data alone: a recomputed task sees the same ranges.
+
+    ``size_col``, if given, receives the number of rows in the row's group:
+    a count over the ranking window when no group was split, otherwise a
+    grouped count joined back, so a big group is never gathered into one task.
     """
     limit = split_above if split_above is not None else split_rows(df.sparkSession)
     desc = _direction(descending)
@@ -90,11 +95,17 @@ def average_rank(
     big = _big_sections(staged, [*groups, "_rk_s"], limit)
     if big is None:
         # No group needs splitting: one window per group, one shuffle.
-        return _rank_within(staged, groups, rank_col).drop(*helpers)
+        ranked = _rank_within(staged, groups, rank_col)
+        if size_col:
+            ranked = ranked.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*groups)))
+        return ranked.drop(*helpers)
     bucketed, offsets = _value_ranges(staged, groups, key, big, limit)
     ranked = _rank_within(bucketed, [*groups, "_rk_b"], rank_col)
     ranked = _join_small(ranked, offsets, [*groups, "_rk_b"], "left")
     ranked = ranked.withColumn(rank_col, F.col(rank_col) + F.coalesce(F.col("_rk_off"), F.lit(0)).cast("double"))
+    if size_col:
+        sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias(size_col))
+        ranked = ranked.join(sizes, groups)
     return ranked.drop(*helpers, "_rk_b", "_rk_off")
 
 

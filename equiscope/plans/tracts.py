@@ -47,21 +47,11 @@ def rank_within_metro(rows: DataFrame) -> DataFrame:
     """Rank each tract among the tracts of its own metro, per year and rate."""
     long = tract_rates_long(rows).where((F.col(YEAR) >= K.FIRST_DISABILITY_YEAR) & F.col(METRO).isNotNull())
     group = [YEAR, METRO, "MEASURE_NAME"]
-    ranked = average_rank(long, group, "VALUE", GEO, is_descending(F.col("MEASURE_NAME")), "RANK_IN_METRO")
-    ranked = ranked.join(group_sizes(long, group, "N_IN_METRO"), group)
+    ranked = average_rank(long, group, "VALUE", GEO, is_descending(F.col("MEASURE_NAME")), "RANK_IN_METRO",
+                          size_col="N_IN_METRO")
     return ranked.select(YEAR, METRO, GEO, "MEASURE_NAME", "VALUE", "RANK_IN_METRO", "N_IN_METRO")
 
 
-def group_sizes(df: DataFrame, group, name: str) -> DataFrame:
-    """Rows per group, as a grouped count (combined map-side).
-
-    A window count would put each whole group, such as a metro holding a
-    third of all tracts, into one task; the count table has one row per
-    group and is joined back on the group keys.
-    """
-    return df.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
-
-
 def rollup_to_metros(rows: DataFrame) -> DataFrame:
     """Metro cells as sums of their tracts' latest cells (null only if all are null)."""
     panel = latest_panel(rows, GEO, [METRO, *ORDER, *K.ALL_CELLS]).where(F.col(METRO).isNotNull())
@@ -171,8 +161,7 @@ def worst_share_runs(scored: DataFrame, share: float, min_years: int) -> DataFra
     """
     valued = scored.where(F.col("VALUE").isNotNull())
     group = [YEAR, METRO]
-    ranked = average_rank(valued, group, "VALUE", GEO, False, "RANK_FROM_LOWEST")
-    ranked = ranked.join(group_sizes(valued, group, "N_IN_METRO"), group)
+    ranked = average_rank(valued, group, "VALUE", GEO, False, "RANK_FROM_LOWEST", size_col="N_IN_METRO")
     flagged = ranked.where(F.col("RANK_FROM_LOWEST") <= F.lit(share) * F.col("N_IN_METRO"))
     step = F.row_number().over(Window.partitionBy(GEO, METRO).orderBy(YEAR))
     runs = flagged.withColumn("_run", F.col(YEAR) - step)

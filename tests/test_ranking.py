@@ -100,3 +100,16 @@ def test_split_keeps_small_groups_whole_and_groups_apart(spark):
         mine = [(k, v) for y, k, v in rows if y == year]
         want = r_rank([v for _, v in mine], [k for k, _ in mine], True)
         assert [got[(year, k)] for k, _ in mine] == want
+
+
+def test_group_sizes_come_with_ranks_whether_split_or_not(spark):
+    rows = [(2010 + (i % 3), i, None if i % 11 == 0 else float(i % 17)) for i in range(600)] + [(2013, 1, 1.0)]
+    df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
+    want = {y: sum(1 for r in rows if r[0] == y) for y in (2010, 2011, 2012, 2013)}
+    for split_above in (30, None):
+        out = average_rank(df, ["YEAR"], "VALUE", "CBSA", False, split_above=split_above, size_col="N").collect()
+        assert len(out) == len(rows)
+        assert all(r.N == want[r.YEAR] for r in out)
+        ranks = {(r.YEAR, r.CBSA): r.RANK for r in out}
+        mine = [(k, v) for y, k, v in rows if y == 2011]
+        assert [ranks[(2011, k)] for k, _ in mine] == r_rank([v for _, v in mine], [k for k, _ in mine], False)
