@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from equiscope.llm import pretokens
 
 #: Encoded pre-tokens that a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 REMEMBERED_CHARS = 64
 
 
@@ -54,10 +54,9 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes texts to ids and decodes ids to bytes."""
+    """Encodes texts to ids."""
 
     def __init__(self, tokens: list[bytes]):
-        self._tokens = tokens
         self._model = SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self._chars = {byte: char for byte, char in enumerate(pretokens.byte_alphabet())}
         self._known: dict[str, bytes] = {}  # each pre-token's ids, four bytes each
@@ -78,8 +77,10 @@ class ByteBpe:
                 del self._known[piece]
         return ids
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+
+def decode(tokens: Sequence[bytes], ids: np.ndarray) -> bytes:
+    """The bytes that `ids` stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -112,9 +113,9 @@ def with_decoded_bytes(docs: DataFrame, rank_file: str, ids: str = "token_ids",
 
     @F.arrow_udf("binary")
     def bytes_of(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(shared.value)
+        tokens = shared.value
         for batch in lists:
             values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([codec.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+            yield pa.array([decode(tokens, values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
 
     return docs.withColumn(decoded, bytes_of(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

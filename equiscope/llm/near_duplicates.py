@@ -7,9 +7,10 @@ joined in bands; texts that share a band are candidates, and only exact comparis
 shingle sets links them.
 
 Texts with equal sets are first put together as one class. In each group of candidates, classes are
-compared with the group's first one; those that it doesn't link are then compared with all others.
-Pairs that are already in one component need no comparison, so groups of thousands of copies of one
-text cost little. Groups are split into blocks of bounded size, and each pair of blocks is a task.
+compared with the group's first one, which settles most of them. Only those that ended in another
+component than the first are then compared with the rest of their group, so a group of thousands of
+near copies costs about as much as its texts are long. Groups are split into blocks of bounded size,
+and each task compares one block or one pair of blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscope.llm.components import components
@@ -33,7 +34,7 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Signature values in a band, and the chance that a linked pair at the lowest similarity shares no band.
 BAND_VALUES, MISSED = 6, 1e-6
 #: Shingles that a task compares at a time, about.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 300_000
 
 SIGNATURE_SCHEMA = "doc long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -94,30 +95,80 @@ def with_signatures(docs: DataFrame, id: str, text: str, words: int, similarity:
     return docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(signed, SIGNATURE_SCHEMA)
 
 
-def linked(texts: list[str], words: int, similarity: float) -> list[tuple[int, int]]:
-    """Enough links between similar texts to connect all that are connected, by places in `texts`."""
+def linked(texts: list[str], groups: np.ndarray, asking: np.ndarray, words: int, similarity: float) -> list[tuple[int, int]]:
+    """Links from `asking` texts to similar ones, by places in `texts`: enough to connect all groups that have any."""
     parts = [shingle_hashes(batch, words, lower=True) for batch in text_batches(texts)]
     _, codes = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)
     counts = np.concatenate([count for _, count in parts])
     ends = np.cumsum(counts)
-    starts, percent = ends - counts, round(100 * similarity)
-    group, links = np.arange(len(texts)), []
+    starts, percent, links = ends - counts, round(100 * similarity), []
     marked = np.zeros(len(codes) + 1, bool)
-    for row in range(len(texts)):
-        if row and group[row] == group[0]:
+    for row in np.flatnonzero(asking):
+        if (groups == groups[row]).all():
             continue
         own = codes[starts[row] : ends[row]]
         marked[own] = True
         common = np.add.reduceat(marked[codes], starts, dtype=np.int64)
         marked[own] = False
-        similar = 100 * common >= percent * (counts + counts[row] - common)
-        for other in np.flatnonzero(similar & (group != group[row])):
-            if group[other] != group[row]:
-                links.append((row, int(other)))
-                group[group == max(group[other], group[row])] = min(group[other], group[row])
+        for other in np.flatnonzero(100 * common >= percent * (counts + counts[row] - common)):
+            if groups[other] != groups[row]:
+                links.append((int(row), int(other)))
+                groups = np.where(groups == groups[other], groups[row], groups)
     return links
 
 
+def _compared(tasks: DataFrame, docs: DataFrame, id: str, text: str, words: int, similarity: float) -> DataFrame:
+    """Links (high, low) found by `tasks`: rows of center, part, doc, group and asking; a center's part is one comparison."""
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.dropna().sort_values(["doc", "text"]).drop_duplicates("doc")
+        rows = rows[rows["text"].str.strip(" \t\n\v\f\r") != ""]
+        found, ids = [], rows["doc"].to_numpy()
+        if len(rows) > 1:
+            found = linked(list(rows["text"]), rows["group"].to_numpy(), rows["asking"].to_numpy(bool), words, similarity)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["high", "low"], dtype="int64")
+
+    texts = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
+    return texts.join(tasks, "doc").groupBy("center", "part").applyInPandas(compared, "high long, low long")
+
+
+def _with_center(members: DataFrame) -> DataFrame:
+    """Tasks that compare each group's center with the other members, a block of them at a time."""
+    large = members.groupBy("center").agg(_blocks(F.sum("n_shingles")).alias("blocks")).filter("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    part = F.when(F.col("doc") == F.col("center"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int")))
+    return members.join(large, "center", "left").select(
+        "center", "doc", F.col("doc").alias("group"), (F.col("doc") == F.col("center")).alias("asking"), F.explode(part).alias("part"))
+
+
+def _with_rest(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """Tasks that compare members outside their center's component with all others of their group but the center.
+
+    A part is a block of these open members (`a`) beside a block of the settled or, after those, of the open ones (`b`).
+    """
+    own, first = (reached.select(F.col("node").alias(key), F.col("component").alias(name)) for key, name in (("doc", "group"), ("center", "first")))
+    grouped = (members.filter("doc <> center").join(own, "doc", "left").join(first, "center", "left")
+               .withColumns({"group": F.coalesce("group", "doc"), "first": F.coalesce("first", "center")})
+               .withColumn("open", F.col("group") != F.col("first")))
+    size = lambda which: F.greatest(_blocks(F.sum(F.when(which, F.col("n_shingles")))), F.lit(1))
+    unsettled = grouped.groupBy("center").agg(
+        size(F.col("open")).alias("n_open"), size(~F.col("open")).alias("n_settled"), F.max("open").alias("any"),
+        F.count("*").alias("many")).filter("any and many > 1").drop("any", "many")
+    block = F.pmod(F.xxhash64("doc"), F.when(F.col("open"), F.col("n_open")).otherwise(F.col("n_settled"))).cast("int")
+    every = F.sequence(F.lit(0), F.col("n_open") - 1)
+    task = lambda a, b, asking: F.struct(a.alias("a"), b.alias("b"), asking.alias("asking"))
+    with_settled = F.transform(F.sequence(F.lit(0), F.col("n_settled") - 1), lambda b: task(block, b, F.lit(True)))
+    with_open = F.transform(every, lambda o: task(F.least(block, o), F.col("n_settled") + F.greatest(block, o), block <= o))
+    tasks = F.when(F.col("open"), F.concat(with_settled, with_open)).otherwise(F.transform(every, lambda a: task(a, block, F.lit(False))))
+    return (grouped.join(unsettled, "center").select("center", "doc", "group", F.explode(tasks).alias("task"))
+            .select("center", "doc", "group", "task.asking", F.struct("task.a", "task.b").alias("part")))
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(F.coalesce(shingles, F.lit(0)) / F.lit(BLOCK_SHINGLES)).cast("int")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY) -> DataFrame:
     """Each document's `id`, n_shingles, component_id and kept.
@@ -131,31 +182,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     """
     signed = stored(with_signatures(docs, id, text, words, similarity), "signatures")
     known = signed.filter("n_shingles > 0 and doc is not null")
-    classes = known.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
-    firsts = known.join(classes, ["set_a", "set_b"]).filter("doc = first").select("doc", "n_shingles", "bands")
-    banded = stored(firsts.select("doc", "n_shingles", F.explode("bands").alias("band")), "bands")
+    # Equal sets have equal bands.
+    classes = stored(known.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"), F.count("*").alias("size"), F.first("n_shingles").alias(
+        "n_shingles"), F.first("bands").alias("bands")), "classes")
+    banded = classes.select(F.col("first").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc").alias("center"), F.max("doc").alias("last")).filter("last > center")
     members = stored(banded.join(shared, "band").select("center", "doc", "n_shingles").distinct(), "candidates")
-    blocks = members.groupBy("center").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    # A member goes to the tasks of its block with each block; the center to the tasks of all pairs of blocks.
-    pairs = F.when(F.col("doc") != F.col("center"), F.transform(every, lambda b: F.struct(
-        F.least(own, b).alias("low"), F.greatest(own, b).alias("high")))).otherwise(
-        F.flatten(F.transform(every, lambda a: F.transform(F.sequence(a, F.col("blocks") - 1), lambda b: F.struct(
-            a.alias("low"), b.alias("high"))))))
-    tasks = members.join(blocks, "center").select("center", "doc", F.explode(pairs).alias("pair"))
-    texts = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
-
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.dropna().drop_duplicates("doc").sort_values("doc", ignore_index=True)  # the center has the smallest id
-        rows = rows[rows["text"].str.strip(" \t\n\v\f\r") != ""]
-        ids = rows["doc"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked(list(rows["text"]), words, similarity)],
-                            columns=["high", "low"], dtype="int64")
-
-    links = texts.join(tasks, "doc").groupBy("center", "pair").applyInPandas(compared, "high long, low long")
-    reached = components(links)
+    how = (docs, id, text, words, similarity)
+    near_first = components(_compared(_with_center(members), *how))
+    more = _compared(_with_rest(members, near_first), *how)
+    reached = components(near_first.select(F.col("node").alias("high"), F.col("component").alias("low")).union(more))
     several = classes.filter("size > 1").select("set_a", "set_b", "first")
     return (signed.join(several, ["set_a", "set_b"], "left").withColumn("node", F.coalesce("first", "doc"))
             .join(reached, "node", "left")

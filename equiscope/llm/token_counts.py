@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from equiscope.llm import pretokens
 
 #: Counts of merged pre-tokens that a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 64
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 
 _random = np.random.default_rng(20_011)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
