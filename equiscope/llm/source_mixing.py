@@ -63,17 +63,15 @@ def _copies(before: Column, many: Column | int, expected: Column, offset: Column
     return F.floor((before + many) * expected + offset) - F.floor(before * expected + offset)
 
 
-def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
-          weights: tuple[float, ...] = WEIGHTS, most_copies: float = MOST_COPIES, seed: int = 1) -> DataFrame:
-    """How often each document comes into the mix: id, source, size, source_size, target, copies, taken.
+def _key(id: str, text: str, source: str) -> Column:
+    """A number that rows with equal id, text and source share."""
+    return F.xxhash64(F.lit(0), id, F.lit(1), text, F.lit(2), source)
 
-    Sizes are words. `source_size` and `target` are those of the document's source, `taken` is `copies` times
-    the document's size. Null sources are one source. A null text has size 0. Documents without words take up
-    no room; they come as often as others of their source. Reruns with the same seed agree. Repeated
-    rows are documents of their own, but which of them is taken is not told apart.
-    """
-    sized = stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"))
-                   .withColumn("draw", F.xxhash64("id", F.lit(seed))), "sizes")
+
+def _drawn(docs: DataFrame, id: str, text: str, source: str, weights: tuple[float, ...], most_copies: float, seed: int) -> DataFrame:
+    """Columns key, id, source, size, source_size, target and copies of all documents."""
+    sized = stored(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"),
+                               _key(id, text, source).alias("key")).withColumn("draw", F.xxhash64("key", F.lit(seed))), "sizes")
     classes = stored(sized.groupBy("source", "size").agg(F.count("*").alias("many")), "size-classes")
     targets = source_targets(classes.groupBy("source").agg(F.sum(F.col("size") * F.col("many")).alias("source_size")),
                              weights, most_copies)
@@ -105,12 +103,33 @@ def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
               .select("docs.*", F.coalesce("skipped", F.lit(0)).alias("skipped"))
               .alias("docs").join(tried.alias("tried"), F.col("docs.source").eqNullSafe(F.col("tried.source"))))
     copies = _copies(F.col("before") + F.col("skipped") + F.col("place"), 1, F.col("expected"), F.col("offset"))
-    return joined.select(F.col("id").alias(id), F.col("docs.source").alias(source), "size", "source_size", "target",
-                         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return joined.select("key", "id", F.col("docs.source").alias("source"), "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+          weights: tuple[float, ...] = WEIGHTS, most_copies: float = MOST_COPIES, seed: int = 1) -> DataFrame:
+    """How often each document comes into the mix: id, source, size, source_size, target, copies, taken.
+
+    Sizes are words. `source_size` and `target` are those of the document's source, `taken` is `copies` times
+    the document's size. Null sources are one source. A null text has size 0. Documents without words take up
+    no room; they come as often as others of their source. Reruns with the same seed agree. Repeated
+    rows are documents of their own, but which of them is taken is not told apart.
+    """
+    drawn = _drawn(docs, id, text, source, weights, most_copies, seed)
+    return drawn.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixture(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
-    """The rows of `docs` as the mix has them: as many times as `mixed` says, others left out. Ids must be unique."""
-    copies = mixed(docs, id, text, source, **how).filter("copies > 0").select(id, F.col("copies").alias("__copies"))
-    repeated = docs.join(copies, id).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+def mixture(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+            weights: tuple[float, ...] = WEIGHTS, most_copies: float = MOST_COPIES, seed: int = 1) -> DataFrame:
+    """The rows of `docs` as the mix has them: as many times as `mixed` says, others left out.
+
+    Rows that repeat another's id, text and source can't be told apart, so each comes as often as they do
+    on average, rounded.
+    """
+    drawn = _drawn(docs, id, text, source, weights, most_copies, seed)
+    copies = (drawn.groupBy(F.col("key").alias("__key")).agg(F.round(F.avg("copies")).cast("int").alias("__copies"))
+              .filter("__copies > 0"))
+    repeated = (docs.withColumn("__key", _key(id, text, source)).join(copies, "__key")
+                .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))))
     return repeated.select(docs.columns)
