@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the stored tables.
 
 Every job reads its tables from ``tables_dir`` (``metro_extracts.parquet``,
-``tract_extracts.parquet``) and returns a lazy DataFrame; nothing runs until
-the caller acts on it.  Jobs whose purpose is to publish (CSV, partitioned
-report) write under the session's shared folder and return what was stored.
+``tract_extracts.parquet``) and returns a DataFrame.  Jobs whose purpose is to
+publish (CSV, partitioned report) write under the session's shared folder when
+called and return what was stored; all others run when the caller acts on them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from equiscope.operators import reshape as U
 from equiscope.operators.ranking import average_rank, row_index, sort_by_key
 from equiscope.plans import audits, measures as M, reports as R, tracts as T
 from equiscope.plans.indicators import YEAR, latest_columns, latest_measures, latest_panel
-from equiscope.session import run_folder
+from equiscope.session import run_folder, stable_folder
 from equiscope.sources.sinks import read_report, read_tidy_csv, write_partitioned, write_tidy_csv
 from equiscope.sources.tables import METRO_TABLE, metro_rows, read_table, tract_rows
 
@@ -43,14 +43,26 @@ def _sums(spark: SparkSession, tables_dir: str, exprs: dict) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------
 
-def equity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both equity reports, 2005 on, 44 labelled rows per metro-year."""
-    return R.equity_report(metro_rows(spark, tables_dir), KEY)
+def equity_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Both equity reports, 2005 on, 44 labelled rows per metro-year, as stored by this run.
 
+    The report is stored by YEAR at ``target`` (by default ``equity_report`` in the shared folder) and
+    replaces what an earlier run left there.
+    """
+    target = target or stable_folder(spark, "equity_report")
+    write_partitioned(R.equity_report(metro_rows(spark, tables_dir), KEY), target, "YEAR")
+    return read_report(spark, target, KEY)
 
-def disability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Disability rates, ranks and disparity ranks; years before 2005 are left out."""
-    return R.disability_report(metro_rows(spark, tables_dir), KEY)
+
+def disability_report(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Disability rates, ranks and disparity ranks of the years that have a formula.
+
+    The other years are listed, with their rows and the reason, in a table at ``rejects`` (by default
+    ``disability_report_rejects`` in the shared folder), which replaces that of an earlier run.
+    """
+    rows = metro_rows(spark, tables_dir)
+    R.rejected_years(rows).write.mode("overwrite").parquet(rejects or stable_folder(spark, "disability_report_rejects"))
+    return R.disability_report(rows, KEY)
 
 
 def age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +79,7 @@ def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_tidy_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the equity report as CSV (header, NA for missing) and read it back."""
     target = run_folder(spark, "equity_report_csv")
-    write_tidy_csv(equity_report(spark, tables_dir), target)
+    write_tidy_csv(R.equity_report(metro_rows(spark, tables_dir), KEY), target)
     return read_tidy_csv(spark, target, KEY)
 
 

@@ -32,6 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def stable_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared folder where each run replaces the output of the one before."""
+    return f"{shared_folder(spark)}/{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

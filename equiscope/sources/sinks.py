@@ -15,7 +15,7 @@ def write_tidy_csv(report: DataFrame, path: str, single_file: bool = False) -> N
     which read back as the same doubles.  ``single_file`` funnels the rows
     through one task and is meant for small reports only.
     """
-    out = report.coalesce(1) if single_file else report
+    out = report.repartition(1) if single_file else report
     out.write.mode("overwrite").option("header", True).option("nullValue", NA).csv(path)
 
 

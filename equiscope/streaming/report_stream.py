@@ -26,9 +26,9 @@ from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 BATCH = "BATCH"
 
 
-def refresh_years(spark: SparkSession, raw: str, report: str, years: list[int], key: str) -> None:
-    """Recompute the report of ``years`` from every stored row and replace their partitions."""
-    rows = spark.read.parquet(raw).where(F.col(YEAR).isin(years)).drop(BATCH)
+def refresh_years(raw: DataFrame, report: str, years: list[int], key: str) -> None:
+    """Recompute the report of ``years`` from every row in ``raw`` and replace their partitions."""
+    rows = raw.where(F.col(YEAR).isin(years)).drop(BATCH)
     out = R.equity_report(rows, key)
     write_partitioned(out, report, "YEAR", replace_only_touched=True)
 
@@ -41,11 +41,12 @@ def refresh_batch(out: str, key: str, suffix: str):
         rows = panel_rows(batch, suffix).withColumn(BATCH, F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH, YEAR).parquet(f"{out}/raw"))
-        stored = spark.read.parquet(f"{out}/raw").where(F.col(BATCH) == batch_id)
+        # A batch may hold rows of other files only, and then nothing is stored to tell the columns by.
+        raw = spark.read.schema(rows.schema).parquet(f"{out}/raw")
         # One value per year present in the batch.
-        years = [r[0] for r in stored.select(YEAR).distinct().collect() if r[0] is not None]
+        years = [r[0] for r in raw.where(F.col(BATCH) == batch_id).select(YEAR).distinct().collect() if r[0] is not None]
         if years:
-            refresh_years(spark, f"{out}/raw", f"{out}/report", years, key)
+            refresh_years(raw, f"{out}/report", years, key)
 
     return handle
 

@@ -20,8 +20,6 @@ from equiscope.plans.indicators import YEAR
 from equiscope.sources.sinks import read_report, write_partitioned
 from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 
-ROW_KEY = ("GEOID", "source_file", "loaded_at")  # rows equal in these are copies
-
 
 def fingerprint(rows: DataFrame, key: str = "GEOID") -> str:
     """A short identity of a delivery's rows, independent of their order."""
@@ -30,11 +28,12 @@ def fingerprint(rows: DataFrame, key: str = "GEOID") -> str:
     return f"{r[0]}:{r[1]}:{r[2]}:{r[3]}"
 
 
-def _merged(spark: SparkSession, store: str) -> set[str]:
+def _is_merged(spark: SparkSession, store: str, mark: str) -> bool:
     try:
-        return {r[0] for r in spark.read.parquet(f"{store}/deliveries").collect()}
+        deliveries = spark.read.schema("DELIVERY string").parquet(f"{store}/deliveries")
     except AnalysisException:
-        return set()
+        return False
+    return not deliveries.where(F.col("DELIVERY") == mark).isEmpty()
 
 
 def _record(spark: SparkSession, store: str, mark: str) -> None:
@@ -46,7 +45,7 @@ def build(spark: SparkSession, store: str, rows: DataFrame, key: str = "GEOID",
     """First run: store the rows and publish the report of every year."""
     kept = panel_rows(rows, suffix)
     kept.write.mode("overwrite").partitionBy(YEAR).parquet(f"{store}/raw")
-    stored = spark.read.parquet(f"{store}/raw")
+    stored = spark.read.schema(kept.schema).parquet(f"{store}/raw")
     write_partitioned(R.equity_report(stored, key), f"{store}/report", "YEAR")
     _record(spark, store, fingerprint(kept, key))
 
@@ -56,16 +55,16 @@ def merge(spark: SparkSession, store: str, delivery: DataFrame, key: str = "GEOI
     """Merge ``delivery``; returns the years whose report partitions were replaced."""
     rows = panel_rows(delivery, suffix)
     mark = fingerprint(rows, key)
-    if mark in _merged(spark, store):
+    if _is_merged(spark, store, mark):
         return []
     # One value per year the delivery touches.
     years = sorted(r[0] for r in rows.select(YEAR).distinct().collect() if r[0] is not None)
     if years:
         keys = [key, "source_file", "loaded_at"]
-        stored_keys = spark.read.parquet(f"{store}/raw").where(F.col(YEAR).isin(years)).select(YEAR, *keys)
+        stored_keys = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years)).select(YEAR, *keys)
         new = rows.join(stored_keys, [YEAR, *keys], "left_anti")
         new.write.mode("append").partitionBy(YEAR).parquet(f"{store}/raw")
-        touched = spark.read.parquet(f"{store}/raw").where(F.col(YEAR).isin(years))
+        touched = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years))
         write_partitioned(R.equity_report(touched, key), f"{store}/report", "YEAR", replace_only_touched=True)
     _record(spark, store, mark)
     return years

@@ -121,17 +121,13 @@ def test_metro_tract_consistency_lines_up_both_sides(spark, tables):
     assert len(rate) > 0 and ok.all()
 
 
-def test_worst_share_runs_same_when_metros_are_split(spark):
-    # Made-up tract values: one metro large enough that ranking splits it into value ranges.
+def test_worst_share_runs_match_brute_force_for_metros_of_any_size(spark):
+    # Made-up tract values: one large metro and one small one.
     rows = [(2005 + y, 7 if t < 400 else 8, t, float((t * 37 + y * 11) % 97)) for y in range(5) for t in range(460)]
     rows += [(2005 + y, 7, 1000, -1.0) for y in range(5)]
     df = spark.createDataFrame(rows, "YEAR int, CBSA long, GEOID long, VALUE double")
     pdf = pd.DataFrame(rows, columns=["YEAR", "CBSA", "GEOID", "VALUE"])
     want = _sorted(_runs_brute(pdf, 0.1, 3))
     assert (want.GEOID == 1000).any()
-    spark.conf.set("equiscope.rank.splitRows", "50")
-    try:
-        got = _sorted(T.worst_share_runs(df, 0.1, 3).toPandas())
-    finally:
-        spark.conf.unset("equiscope.rank.splitRows")
+    got = _sorted(T.worst_share_runs(df, 0.1, 3).toPandas())
     assert got.to_dict("records") == want.astype(got.dtypes.to_dict()).to_dict("records")
