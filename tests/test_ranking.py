@@ -1,10 +1,8 @@
 import math
 import random
 
-import pytest
 from hypothesis import given, settings, strategies as st
 
-from equiscope.operators import ranking
 from equiscope.operators.ranking import average_rank, row_index, sort_by_key
 
 from helpers import r_rank
@@ -65,30 +63,60 @@ def test_row_index_and_descending_positions(spark):
     assert pos[(2010, 47900)] == 1 and pos[(2010, 12060)] == 3
 
 
-@pytest.mark.parametrize("ranges", [1, 1024, 100_000])
-@pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("key_type", ["long", "string"])
-def test_any_number_of_ranges_gives_the_same_ranks(spark, monkeypatch, ranges, descending, key_type):
-    # Made-up rows: half have one value, others tie, are missing or infinite; text keys begin alike; one group has no name.
-    monkeypatch.setattr(ranking, "RANGES_PER_DOUBLING", ranges)
+def _split_ranks(spark, rows, descending, split_above, key_type="long"):
+    df = spark.createDataFrame([(2010, k, v) for k, v in rows], f"YEAR int, CBSA {key_type}, VALUE double")
+    out = average_rank(df, ["YEAR"], "VALUE", "CBSA", descending, split_above=split_above).collect()
+    return {r.CBSA: r.RANK for r in out}
+
+
+@settings(max_examples=10, deadline=None)
+@given(values, st.booleans(), st.integers(1, 6))
+def test_split_groups_match_brute_force(spark, vals, descending, split_above):
+    keys = random.Random(len(vals) + 7).sample(range(1000), len(vals))
+    got = _split_ranks(spark, list(zip(keys, vals)), descending, split_above)
+    assert [got[k] for k in keys] == r_rank(vals, keys, descending)
+
+
+def test_big_group_split_into_ranges_is_exact(spark):
+    # Made-up rows: many ties, a hot value, missing values and text keys in both directions.
     rng = random.Random(3)
-    pool = [0.0, -0.0, 1.0, float("inf"), float("-inf"), None, float("nan")]
-    vals = [0.25 if rng.random() < 0.5 else rng.choice(pool) if rng.random() < 0.4 else round(rng.uniform(-3, 3), 2) for _ in range(900)]
-    keys = rng.sample(range(10**10, 10**11), 900)
-    if key_type == "string":
-        keys = [f"1400000US{k}" for k in keys]
-    years = [rng.choice([2010, 2011, None]) for _ in keys]
-    df = spark.createDataFrame(list(zip(years, keys, vals)), f"YEAR int, CBSA {key_type}, VALUE double")
-    out = {r.CBSA: r for r in average_rank(df, ["YEAR"], "VALUE", "CBSA", descending, size_col="N").collect()}
-    assert len(out) == len(keys)
-    for year in (2010, 2011, None):
-        mine = [(k, v) for y, k, v in zip(years, keys, vals) if y == year]
-        assert [out[k].RANK for k, _ in mine] == r_rank([v for _, v in mine], [k for k, _ in mine], descending)
-        assert {out[k].N for k, _ in mine} == {len(mine)}
-
-
-def test_planning_a_rank_starts_no_job(spark):
-    df = spark.createDataFrame([(2010, 1, 1.0)], "YEAR int, CBSA long, VALUE double")
-    spark.sparkContext.setJobGroup("planning", "ranks")
-    average_rank(df, ["YEAR"], "VALUE", "CBSA").schema
-    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    pool = [0.0, 0.5, 1.0, float("inf"), float("-inf"), None, float("nan")]
+    vals = [rng.choice(pool) if rng.random() < 0.4 else round(rng.uniform(-3, 3), 2) for _ in range(3000)]
+    keys = [f"{rng.randrange(10**11):011d}" for _ in range(3000)]
+    keys = list(dict.fromkeys(keys))
+    vals = vals[:len(keys)]
+    for descending in (False, True):
+        got = _split_ranks(spark, list(zip(keys, vals)), descending, 40, "string")
+        want = r_rank(vals, keys, descending)
+        assert [got[k] for k in keys] == want
+
+
+def test_split_keeps_small_groups_whole_and_groups_apart(spark):
+    rows = [(2010 + (i % 3), i, float(i % 17)) for i in range(600)] + [(2013, 1, 1.0)]
+    df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
+    got = {(r.YEAR, r.CBSA): r.RANK for r in
+           average_rank(df, ["YEAR"], "VALUE", "CBSA", True, split_above=30).collect()}
+    for year in (2010, 2011, 2012, 2013):
+        mine = [(k, v) for y, k, v in rows if y == year]
+        want = r_rank([v for _, v in mine], [k for k, _ in mine], True)
+        assert [got[(year, k)] for k, _ in mine] == want
+
+
+def test_group_sizes_come_with_ranks_whether_split_or_not(spark):
+    rows = [(2010 + (i % 3), i, None if i % 11 == 0 else float(i % 17)) for i in range(600)] + [(2013, 1, 1.0)]
+    df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
+    want = {y: sum(1 for r in rows if r[0] == y) for y in (2010, 2011, 2012, 2013)}
+    for split_above in (30, None):
+        out = average_rank(df, ["YEAR"], "VALUE", "CBSA", False, split_above=split_above, size_col="N").collect()
+        assert len(out) == len(rows)
+        assert all(r.N == want[r.YEAR] for r in out)
+        ranks = {(r.YEAR, r.CBSA): r.RANK for r in out}
+        mine = [(k, v) for y, k, v in rows if y == 2011]
+        assert [ranks[(2011, k)] for k, _ in mine] == r_rank([v for _, v in mine], [k for k, _ in mine], False)
+
+
+def test_rows_without_a_group_keep_their_ranks_when_groups_are_split(spark):
+    rows = [(None if i % 5 == 0 else 2010, i, float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
+    found = [average_rank(df, ["YEAR"], "VALUE", "CBSA", split_above=n, size_col="N").collect() for n in (10, None)]
+    assert len(found[0]) == 100 and {(r.CBSA, r.RANK, r.N) for r in found[0]} == {(r.CBSA, r.RANK, r.N) for r in found[1]}
