@@ -57,7 +57,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that occurred before: doc_id, text, n_removed (lines)."""
+    """Every document without the passages that occurred before: doc_id, text, n_removed (lines, or parts of long ones)."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_windows.without_repeated_passages(docs)
 

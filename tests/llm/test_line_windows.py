@@ -38,5 +38,19 @@ def test_odd_rows(spark):
         (0, "x\ny\nz", 0), (2, "", 0), (3, passage, 0), (4, "new\nend", 3), (5, "a\nb", 0), (6, "", 3), (7, "", 3), (7, "", 3)]
 
 
+def test_passages_inside_lines(spark):
+    sentence = "the {} boats came back to the old harbour before the storm{}".format
+    passage = " ".join(sentence(word, mark) for word, mark in zip(["red", "blue", "small", "last"], ".,;!"))
+    rows = [(1, f"It was late in the evening by then. {passage} Nobody spoke."), (2, f"This one begins in another way. {passage} And it ends here.\n\nA last line"),
+            (3, f"{passage}"), (4, f"First line\nHere it comes: {passage}\nNext line"), (5, "By J. R. R. Smith, a, b, c."), (6, "By J. R. R. Smith, a, b, d."),
+            (7, "港口的旧船在暴风雨前回来了。所有的人都在岸边等着他们！没有人知道发生了什么事。"), (8, "港口的旧船在暴风雨前回来了。所有的人都在岸边等着他们！没有人知道发生了什么事。")]
+    found = L.without_repeated_passages(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
+    left = {r.doc_id: r.text for r in found.collect()}
+    assert left[1] == rows[0][1] and left[5] == rows[4][1] and left[6] == rows[5][1]
+    assert left[2] == "This one begins in another way. And it ends here.\n\nA last line"
+    assert left[3] == left[8] == ""
+    assert left[4].startswith("First line\nHere it comes: ") and left[4].endswith("\nNext line") and "small" not in left[4]
+
+
 def test_empty_table(spark):
     assert L.without_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
