@@ -15,9 +15,14 @@ from equiscope.llm.storage import stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that have a language; those without any letters go, and so do null texts."""
-    found = languages.with_language(docs, languages.fit_on(docs), language="__language", score="__score")
-    return found.filter(F.col("__language") != languages.UNDETERMINED).select(docs.columns)
+    """Documents with letters, with the predicted language where `lang` is null; null texts go.
+
+    If no document has a language, there is none to learn, and `lang` stays null.
+    """
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.with_language(written, languages.fit_on(docs), language="__found", score="__score")
+    known = F.nullif(F.col("__found"), F.lit(languages.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +27,14 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert tokens and all(r.intact and r.n_tokens == len(r.token_ids) for r in tokens)
     assert {r.doc_id for r in tokens} <= left.keys()
+
+
+def test_missing_languages_are_filled_in(spark, tmp_path):
+    words = {"en": "the water and people of this house", "de": "das wasser und die menschen im haus"}
+    rows = [(k, f"{words[lang]} {k}", lang) for k in range(40) for lang in words]
+    docs = spark.createDataFrame([*rows, (90, words["en"], None), (91, words["de"], None), (92, "12", None)], "doc_id long, text string, lang string")
+    found = {r.text: r.lang for r in corpus_pipeline.with_known_language(spark, docs, str(tmp_path)).collect()}
+    assert found == {**{text: lang for _, text, lang in rows}, words["en"]: "en", words["de"]: "de"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.with_known_language(spark, unlabelled, str(tmp_path)).collect()
+    assert len(left) == 82 and {r.lang for r in left} == {None}
