@@ -202,6 +202,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
 def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                             similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of `docs`, unchanged, of one document in each group of near duplicates: that with the smallest id."""
+    """One row of `docs`, unchanged, for each group of near duplicates: that with the smallest id.
+
+    Of rows that repeat an id and its text one is kept, and so is one of rows without an id that have equal texts.
+    """
     found = near_duplicates(docs, id, text, words, similarity)
-    return docs.join(found.filter("not kept").select(id).distinct(), id, "left_anti").select(docs.columns)
+    left = docs.join(found.filter("not kept").select(id).distinct(), id, "left_anti").select(docs.columns)
+    left = left.withColumn("__key", F.xxhash64(F.col(id).isNull(), id, F.col(text).isNull(), text))
+    repeated = stored(left.groupBy("__key").agg(F.count("*").alias("times")).filter("times > 1").select("__key"), "repeated-rows")
+    # Only repeated rows are put together, so most texts stay where they are.
+    once = left.join(repeated, "__key", "left_semi").dropDuplicates([id, text])
+    return left.join(repeated, "__key", "left_anti").unionByName(once).select(docs.columns)

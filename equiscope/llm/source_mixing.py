@@ -124,12 +124,14 @@ def mixture(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str
             weights: tuple[float, ...] = WEIGHTS, most_copies: float = MOST_COPIES, seed: int = 1) -> DataFrame:
     """The rows of `docs` as the mix has them: as many times as `mixed` says, others left out.
 
-    Rows that repeat another's id, text and source can't be told apart, so each comes as often as they do
-    on average, rounded.
+    Rows that repeat another's id, text and source can't be told apart, so one of them comes as often as
+    they do together.
     """
     drawn = _drawn(docs, id, text, source, weights, most_copies, seed)
-    copies = (drawn.groupBy(F.col("key").alias("__key")).agg(F.round(F.avg("copies")).cast("int").alias("__copies"))
-              .filter("__copies > 0"))
-    repeated = (docs.withColumn("__key", _key(id, text, source)).join(copies, "__key")
-                .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))))
-    return repeated.select(docs.columns)
+    copies = stored(drawn.groupBy(F.col("key").alias("__key")).agg(F.sum("copies").cast("int").alias("__copies"), F.count("*").alias("__rows"))
+                    .filter("__copies > 0"), "copies")
+    keyed = docs.withColumn("__key", _key(id, text, source))
+    single = keyed.join(copies.filter("__rows = 1"), "__key")
+    several = keyed.join(copies.filter("__rows > 1"), "__key").dropDuplicates(["__key"])
+    return (single.unionByName(several).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+            .select(docs.columns))

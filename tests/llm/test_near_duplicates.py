@@ -63,6 +63,12 @@ def test_odd_rows_stand_alone_and_repeats_stay(spark):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_one_row_is_left_of_a_table_loaded_twice(spark):
+    rows = [(k, " ".join(f"{k}w{n}" for n in range(9)), "x", 1) for k in range(20)] + [(None, "no id", None, 0), (None, "no id either", None, 0), (30, None, None, 0)]
+    left = N.without_near_duplicates(spark.createDataFrame([*rows, *rows, *rows], SCHEMA)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows, key=str)
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 

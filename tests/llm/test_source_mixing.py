@@ -61,6 +61,16 @@ def test_mixture_has_each_row_as_often_as_drawn(spark):
     assert counts == {doc: n for doc, n in drawn.items() if n}
 
 
+def test_repeated_rows_come_as_often_as_they_are_drawn_together(spark):
+    rows = [(1, "one two", "a", None)] * 1000 + [(k, "one two", "b", None) for k in range(2, 5002)] + [(6000, "one two", "b", None)] * 2
+    docs = spark.createDataFrame(rows, SCHEMA)
+    drawn = Counter()
+    for r in M.mixed(docs, weights=(1, 14)).collect():
+        drawn[r.doc_id] += r.copies
+    assert 0 < drawn[1] < 500  # fewer than every second one
+    assert Counter(r.doc_id for r in M.mixture(docs, weights=(1, 14)).collect()) == +drawn
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert M.mixed(docs).collect() == [] and M.mixture(docs).collect() == []
