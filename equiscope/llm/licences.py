@@ -3,8 +3,8 @@
 A logistic regression over word n-grams gives every paragraph a probability for each licence family
 and for none of them (the unknown class). It learns from notices with random changes, and from
 paragraphs of the corpus itself as the unknown class. Its probabilities are calibrated on
-examples it hasn't seen. A family is reported only if its probability is the larger part and most of
-one of the family's notices really stands in the paragraph.
+examples it hasn't seen. Every family is reported of which most of a notice really stands in the paragraph,
+if its probability for those words is the larger part.
 """
 
 from __future__ import annotations
@@ -137,22 +137,71 @@ def fit(texts: list[str]) -> Model:
     return Model(families, rows, (weights * factor).astype(np.float32), pairs)
 
 
-def scan(model: Model, text: str) -> list[tuple[int, str, float]]:
-    """Number, family and probability of each paragraph of `text` that is a licence statement."""
-    found = paragraphs(text)
-    likely = probabilities(model, found)
-    out = []
-    for at in np.flatnonzero(likely[:, :-1].max(axis=1) > 0.5):
-        best = int(likely[at].argmax())
-        family = model.families[best]
-        if max(_coverage(notice, found[at]) for notice in model.notices[family]) >= CONFIRMED:
-            out.append((int(at), family, float(likely[at, best])))
+def _stretches(places: list[int], pairs: list[tuple], notice: set) -> Iterator[list[int]]:
+    """Places in `pairs` of each stretch that has most of `notice`, not much longer than it."""
+    at = 0
+    while at < len(places):
+        seen, end = set(), at
+        while end < len(places) and places[end] - places[at] <= 2 * len(notice) and pairs[places[end]] not in seen:
+            seen.add(pairs[places[end]])
+            end += 1
+        if len(seen) >= CONFIRMED * len(notice):
+            yield places[at:end]
+            at = end
+        else:
+            at += 1
+
+
+def _stated(model: Model, words: list[str]) -> Iterator[tuple[str, float, int, int]]:
+    """Family, probability, and first and last word of each licence statement in a paragraph."""
+    pairs = list(zip(words, words[1:]))
+    present, found = set(pairs), []
+    for family, notices in model.notices.items():
+        for notice in notices:
+            if len(notice & present) >= CONFIRMED * len(notice):
+                places = [at for at, pair in enumerate(pairs) if pair in notice]
+                found += [(family, set(stretch)) for stretch in _stretches(places, pairs, notice)]
+    # A notice whose words all belong to another family's longer one is not meant ("CC BY" in "CC BY-SA").
+    owners: dict[int, list[int]] = {}
+    for k, (_, places) in enumerate(found):
+        for place in places:
+            owners.setdefault(place, []).append(k)
+    found = [(family, places) for family, places in found
+             if not any(found[k][0] != family and places < found[k][1] for k in owners[min(places)])]
+    if found:
+        own = [[words[at] for at in sorted(places | {at + 1 for at in places})] for _, places in found]
+        for (family, places), likely in zip(found, probabilities(model, own), strict=True):
+            if (score := float(likely[model.families.index(family)])) > 0.5:
+                yield family, score, min(places), max(places) + 1
+
+
+def scan(model: Model, text: str) -> list[tuple[int, int, str, float]]:
+    """First line, number of lines, family and probability of each licence statement in `text`.
+
+    Lines up to the next one without words are one paragraph, so a statement may be wrapped anywhere.
+    """
+    out, words, line_of = [], [], []
+    for at, line in enumerate([*paragraphs(text), []]):
+        if line:
+            words += line
+            line_of += [at] * len(line)
+        elif words:
+            stated: dict[str, list] = {}
+            for family, score, first, last in sorted(_stated(model, words), key=lambda x: x[2:]):
+                first, last = line_of[first], line_of[last]
+                own = stated.setdefault(family, [])
+                if own and first <= own[-1][1]:  # several notices in the same lines are one statement
+                    own[-1] = (own[-1][0], max(last, own[-1][1]), max(score, own[-1][2]))
+                else:
+                    own.append((first, last, score))
+            out += sorted((first, last - first + 1, family, score) for family, own in stated.items() for first, last, score in own)
+            words, line_of = [], []
     return out
 
 
 def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
                        training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """One row for each paragraph (line) that states a licence: `id`, paragraph (from 0), family, score, statement.
+    """One row for each licence statement: `id`, paragraph (its first line, from 0), family, score, statement (its lines).
 
     The unknown class is learned from at most `training_texts` texts, picked by a hash. Texts that are
     null or state no licence have no row; repeated rows are reported each.
@@ -160,11 +209,12 @@ def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sample = docs.select(F.col(text).alias("text")).dropna().orderBy(F.xxhash64("text"), "text").limit(training_texts)
     model = fit([row.text for row in sample.toLocalIterator()])
 
-    @F.arrow_udf("array<struct<paragraph: int, family: string, score: double>>")
+    @F.arrow_udf("array<struct<paragraph: int, lines: int, family: string, score: double>>")
     def scanned(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"paragraph": at, "family": family, "score": score} for at, family, score in scan(model, x.as_py() or "")]
-                         for x in texts], pa.list_(pa.struct({"paragraph": pa.int32(), "family": pa.string(), "score": pa.float64()})))
+        return pa.array([[{"paragraph": at, "lines": lines, "family": family, "score": score} for at, lines, family, score in scan(model, x.as_py() or "")]
+                         for x in texts], pa.list_(pa.struct({"paragraph": pa.int32(), "lines": pa.int32(), "family": pa.string(), "score": pa.float64()})))
 
     rows = docs.select(F.col(id), F.col(text).alias("__text"), scanned(F.col(text)).alias("__found"))
     return (rows.filter(F.size("__found") > 0).select(id, "__text", F.inline("__found"))
-            .withColumn("statement", F.get(F.split("__text", "\n", -1), F.col("paragraph"))).drop("__text"))
+            .withColumn("statement", F.array_join(F.slice(F.split("__text", "\n", -1), F.col("paragraph") + 1, F.col("lines")), "\n"))
+            .drop("__text", "lines"))

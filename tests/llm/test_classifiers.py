@@ -76,3 +76,26 @@ def test_licence_statements(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(60, 1, "mit"), (61, 0, "apache"), (65, 0, "cc-by-sa"), (65, 1, "cc-by-sa")]
     assert found[0].statement == "Released under the MIT License."
     assert licences.licence_statements(docs.limit(0)).collect() == []
+
+
+WRAPPED = {
+    "mit": """ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights""",
+    "bsd": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:""",
+    "isc": """// Permission to use, copy, modify, and/or distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above""",
+}
+
+
+def test_wrapped_notices_and_several_in_one_line():
+    model = licences.fit([text for text, _ in sentences(200, 4)])
+    for family, header in WRAPPED.items():
+        found = licences.scan(model, f"import os\n\n{header}\n\nprint(1)")
+        assert [(at, lines, name) for at, lines, name, _ in found] == [(2, 2, family)]
+    stated = lambda text: [family for _, _, family, _ in licences.scan(model, text)]
+    assert stated("Licensed under the Apache License, Version 2.0, or licensed under the MIT License") == ["apache", "mit"]
+    assert stated("licensed under the GNU Affero General Public License") == ["agpl"]
+    assert stated("licensed under the GNU General Public License") == ["gpl"]
+    assert stated("licensed under the GNU Lesser General Public License") == ["lgpl"]
