@@ -42,6 +42,10 @@ ASIDE_NAMES = re.compile(
     r"(?i)(?<![a-z0-9])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|"
     r"modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|related|recommended|share|social|newsletter|subscribe|"
     r"comments?|replies|disqus|footer|masthead|pagination|toolbar|complementary|contentinfo)(?![a-z0-9])")
+#: Elements that such words don't mark: they say how the page looks ("has-sidebar", "comments-open").
+PARTS = frozenset("html body main article".split())
+#: Names of an article that is a reader's comment.
+COMMENT = re.compile(r"(?i)(?<![a-z0-9-])comment(?:-body)?(?![a-z0-9-])")
 #: What marks the main part in labelled pages.
 MAIN_MARKUP = r"(?i)<(article|main)[\s>]|\barticlebody\b"
 
@@ -63,13 +67,32 @@ class Token(NamedTuple):
     main: bool  # in markup that names itself the main part
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """The page's texts and tags in order. An end tag closes what is open inside its element."""
-    open_elements = [("", False, False)]
+def tokens(page: str) -> list[Token]:
+    """The page's texts and tags in order. An end tag closes what is open inside its element.
+
+    A form, or an element with an aside's name, is none if it stands around the main part of the page.
+    """
+    found, around = _read(page, frozenset())
+    return _read(page, around)[0] if around else found
+
+
+def _read(page: str, around: frozenset[int]) -> tuple[list[Token], frozenset[int]]:
+    """Tokens, with elements that begin at `around` taken as no asides, and where other elements around the main part begin.
+
+    Such an element holds a `main`, or it is a form or holds an article and has more text than stands outside of all asides.
+    """
+    out: list[Token] = []
+    doubtful: dict[int, list] = {}  # by place: the doubtful element around it, whether it holds a `main`, an article, its text's length, whether it is a form
+    outside = 0
+    open_elements = [("", False, False, None)]  # the last is the doubtful element that a text belongs to, if no sure aside is between
     for found in _TOKEN.finditer(page):
-        _, aside, main = open_elements[-1]
+        _, aside, main, doubt = open_elements[-1]
         if (text := found["text"]) is not None:
-            yield Token("", text, aside, main)
+            out.append(Token("", text, aside, main))
+            if not aside:
+                outside += len(text.strip())
+            elif doubt is not None:
+                doubtful[doubt][3] += len(text.strip())
         elif (name := found["tag"]) is None:
             continue
         elif found["close"]:
@@ -78,15 +101,31 @@ def tokens(page: str) -> Iterator[Token]:
                 if open_elements[depth][0] == name:
                     del open_elements[depth:]
                     break
-            yield Token(f"/{name}", "", aside, main)
+            out.append(Token(f"/{name}", "", aside, main))
         else:
             name, attributes = name.lower(), found["attributes"]
             names = " ".join(_NAMES.findall(attributes)) if "=" in attributes else ""
-            aside = aside or name in ASIDE or name == "header" and not main or bool(names and ASIDE_NAMES.search(names))
+            comment = name == "article" and bool(names and COMMENT.search(names))
+            if name in ASIDE and name != "form" or name == "header" and not main:
+                aside, doubt = True, None
+            elif found.start() not in around and (name == "form" or comment or name not in PARTS and names and ASIDE_NAMES.search(names)):
+                if not aside or doubt is not None:
+                    doubtful[found.start()] = [doubt, False, False, 0, name == "form"]
+                    doubt = found.start()
+                aside = True
+            elif doubt is not None and name in ("article", "main"):
+                doubtful[doubt][1 if name == "main" else 2] = True
             main = main or name in ("article", "main") or "articlebody" in names.lower()
-            yield Token(name, "", aside, main)
+            out.append(Token(name, "", aside, main))
             if name not in VOID and not attributes.endswith("/"):
-                open_elements.append((name, aside, main))
+                open_elements.append((name, aside, main, doubt))
+    for outer, has_main, has_article, size, _ in reversed(doubtful.values()):
+        if outer is not None:
+            doubtful[outer][1] |= has_main
+            doubtful[outer][2] |= has_article
+            doubtful[outer][3] += size
+    return out, frozenset(at for at, (_, has_main, has_article, size, is_form) in doubtful.items()
+                          if has_main or (has_article or is_form) and size > outside)
 
 
 def kind(token: Token, was_aside: bool) -> str | None:
@@ -114,7 +153,7 @@ def learned_scores(pages: Iterable[str]) -> dict[str, float]:
 
 def main_text(page: str, scores: dict[str, float]) -> str:
     """The blocks of the page's best-scoring run, one a line."""
-    found, unseen = list(tokens(page)), scores[""]
+    found, unseen = tokens(page), scores[""]
     best, best_from, best_to = 0.0, 0, 0
     total, begin, was_aside = 0.0, 0, False
     for at, token in enumerate(found):

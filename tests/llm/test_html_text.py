@@ -23,6 +23,21 @@ def test_text_without_what_stands_around_it(spark):
     assert found[:2] == [expected, expected]  # also where no markup names the main part
 
 
+def test_names_and_forms_around_the_main_part(spark):
+    plain = page(f"<p>{WORDS}</p>" * 3)
+    changed = [
+        plain.replace("<body>", "<body class='has-sidebar'>"),
+        plain.replace("<article>", "<article class='post comments-open'>"),
+        plain.replace("<article>", "<div class='with sidebar'><article>").replace("</article>", "</article></div>"),
+        plain.replace("<body>", "<body><form id=page action=/>").replace("</body>", "</form></body>"),
+        page(f"<p>{WORDS}</p>" * 3, "div").replace("<body>", "<body><form id=page action=/>").replace("</body>", "</form></body>"),
+        plain.replace("<div id=comments>", "<div id=comments><article class=comment>").replace("reader</p>", "reader</p></article>"),
+        plain.replace("<footer>", f"<div class=related><article><p>{WORDS}</p></article></div><footer>"),
+        plain.replace("<div id=comments>", f"<div id=comments><form>Reply</form>{f'<p>{WORDS}</p>' * 9}"),
+    ]
+    assert texts(spark, [*changed, plain]) == ["\n".join([WORDS] * 3)] * 9
+
+
 def test_odd_pages(spark):
     found = texts(spark, [None, "", "<", "<p>" * 50_000, "<!-- never closed " + WORDS, f"<article><p>{WORDS}", page(f"<p>{WORDS}</p>" * 3000)])
     assert found[:5] == ["", "", "<", "", ""]
