@@ -3,8 +3,8 @@
 Rows are dealt to shards of bounded size. Each shard holds a hierarchical navigable small-world
 graph over its distinct vectors: every level is a random part of the one below, and a node's
 neighbours on a level are the nearest that no closer neighbour already leads to. Levels are kept as
-flat arrays of neighbour numbers. A query descends the levels greedily and searches the lowest with
-a list of the best nodes so far. The shards' results are merged by exact distance.
+flat arrays of neighbour numbers. A query searches every level with a list of the best nodes so far, and
+begins the next one from all of them, as groups of near vectors may have no links between them there. The shards' results are merged by exact distance.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ SHARD_ROWS = 8192
 BLOCK_QUERIES = 2048
 #: Neighbours of a node (twice as many on the lowest level), nearest nodes they are chosen from, and length of the search list.
 LINKS, CHOICE, SEARCH = 16, 64, 96
+#: Nodes that a search carries from one level down to the next.
+CARRIED = 32
 
 GRAPH_SCHEMA = "dims int, shard int, vectors binary, levels array<binary>, ids binary, id_ends binary"
 
@@ -101,31 +103,28 @@ def build_graph(ids: np.ndarray, vectors: np.ndarray) -> Graph:
 
 
 def search(graph: Graph, queries: np.ndarray, length: int = SEARCH) -> np.ndarray:
-    """For each query, the nodes found nearest, nearest first, -1 where there are fewer; all queries advance together."""
-    q, n = len(queries), len(graph.vectors)
+    """For each query, the nodes found nearest, nearest first, -1 where there are fewer."""
+    found = np.zeros((len(queries), 1), np.int32)
+    for level in reversed(graph.levels[1:]):
+        found = _searched(graph.vectors, level, queries, found, CARRIED)
+    return _searched(graph.vectors, graph.levels[0], queries, found, length)
+
+
+def _searched(vectors: np.ndarray, level: np.ndarray, queries: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
+    """The nodes of one level found nearest to each query from its nodes `begin`; all queries advance together."""
+    q, n = len(queries), len(vectors)
     rows = np.arange(q)
 
     def apart(nodes: np.ndarray, of: np.ndarray) -> np.ndarray:
-        gap = graph.vectors[nodes] - queries[of][:, None]
+        gap = vectors[nodes] - queries[of][:, None]
         return np.where(nodes >= 0, np.einsum("ijk,ijk->ij", gap, gap), np.inf)
 
-    at = np.zeros((q, 1), np.int32)
-    here = apart(at, rows)[:, 0]
-    for level in reversed(graph.levels[1:]):
-        moving = rows
-        while len(moving):
-            near = level[at[moving, 0]]
-            gaps = apart(near, moving)
-            best = gaps.argmin(axis=1)
-            gap = gaps[np.arange(len(moving)), best]
-            better = gap < here[moving]
-            moving, near, best, gap = moving[better], near[better], best[better], gap[better]
-            at[moving, 0], here[moving] = near[np.arange(len(moving)), best], gap
     length = min(length, n)
-    nodes, gaps = np.full((q, length), -1, np.int32), np.full((q, length), np.inf, graph.vectors.dtype)
-    nodes[:, 0], gaps[:, 0] = at[:, 0], here
+    begin = begin[:, :length]
+    nodes, gaps = np.full((q, length), -1, np.int32), np.full((q, length), np.inf, vectors.dtype)
+    nodes[:, : begin.shape[1]], gaps[:, : begin.shape[1]] = begin, apart(begin, rows)
     opened, seen = np.zeros((q, length), bool), np.zeros((q, n + 1), bool)  # the last column stands for no node
-    seen[rows, at[:, 0]] = True
+    seen[rows[:, None], begin] = True
     moving = rows
     while True:
         waiting = np.where(opened[moving] | (nodes[moving] < 0), np.inf, gaps[moving])
@@ -135,7 +134,7 @@ def search(graph: Graph, queries: np.ndarray, length: int = SEARCH) -> np.ndarra
         if not len(moving):
             return nodes
         opened[moving, next_] = True
-        near = graph.levels[0][nodes[moving, next_]]
+        near = level[nodes[moving, next_]]
         near = np.where(seen[moving[:, None], near], -1, near)
         seen[moving[:, None], near] = True
         all_nodes = np.concatenate([nodes[moving], near], axis=1)

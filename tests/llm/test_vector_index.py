@@ -20,6 +20,16 @@ def test_finds_nine_in_ten_of_the_nearest_over_several_shards(spark):
     assert hits / 600 >= 0.9
 
 
+def test_finds_the_nearest_among_many_tight_groups():
+    random = np.random.default_rng(81)
+    points = (0.1 * random.normal(size=(8192, 64)) + random.normal(size=(80, 64))[random.integers(0, 80, 8192)]).astype(np.float32)
+    graph = V.build_graph(np.arange(len(points)), points)
+    queries = graph.vectors[::32]
+    gaps = (graph.vectors**2).sum(axis=1) - 2 * queries @ graph.vectors.T
+    found = V.search(graph, queries)[:, :10]
+    assert np.mean([np.isin(a, b).mean() for a, b in zip(np.argsort(gaps, axis=1)[:, :10], found)]) >= 0.99
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (9, [1.0, 1.0]), (4, [1.0, 1.0]), (4, [1.0, 1.0]), (5, [3.0, 0.0]), (6, None), (7, [0.0, 0.0]), (8, [nan, 1.0]),
