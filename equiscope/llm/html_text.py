@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equiscope.llm.samples import distinct_texts
+
 #: Labelled pages that the scores are learned from, at most.
 TRAINING_PAGES = 400
 
@@ -189,8 +191,7 @@ def with_main_text(pages: DataFrame, page: str = "html", text: str = "text",
     empty text. An existing column named `text` is replaced, all other columns and repeated rows
     stay as they are.
     """
-    labelled = (pages.filter(F.col(page).rlike(MAIN_MARKUP)).select(F.col(page).alias("page"))
-                .orderBy(F.xxhash64("page"), "page").limit(training_pages))
+    labelled = distinct_texts(pages.filter(F.col(page).rlike(MAIN_MARKUP)).select(F.col(page).alias("page")), "page", training_pages)
     scores = learned_scores(row.page for row in labelled.toLocalIterator())
 
     @F.arrow_udf("string")

@@ -182,18 +182,19 @@ def predict(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray]:
 
 def fit_on(labelled: DataFrame, text: str = "text", language: str = "lang",
            texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
-    """Fit a model on at most `texts_per_language` texts of each language in `labelled`, picked by a hash.
+    """Fit a model on at most `texts_per_language` distinct texts of each language in `labelled`, picked by a hash.
 
     Rows without a text or a language are left out. With none left, the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    sizes = {row.language: row["count"] for row in rows.groupBy("language").count().toLocalIterator()}
+    sizes = {row.language: row.texts for row in rows.groupBy("language").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("texts")).toLocalIterator()}
     if not sizes:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
     # A little more than the share that is needed, then exactly as many as allowed.
     share = F.create_map(*(F.lit(x) for item in sizes.items() for x in (item[0], 2.0 * (texts_per_language + 20) / item[1])))
     near = (rows.withColumn("draw", F.xxhash64("text"))
-            .filter(F.pmod("draw", F.lit(1 << 30)) < share[F.col("language")] * (1 << 30)))
+            .filter(F.pmod("draw", F.lit(1 << 30)) < share[F.col("language")] * (1 << 30)).distinct())
     by_draw = Window.partitionBy("language").orderBy("draw", "text")
     sample = (near.withColumn("place", F.row_number().over(by_draw)).filter(F.col("place") <= texts_per_language)
               .orderBy("language", "place").select("text", "language").collect())

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equiscope.llm.samples import distinct_texts
+
 #: Texts whose paragraphs stand for the unknown class, at most.
 TRAINING_TEXTS = 1000
 #: Changed copies of each notice that the model learns from.
@@ -206,7 +208,7 @@ def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
     The unknown class is learned from at most `training_texts` texts, picked by a hash. Texts that are
     null or state no licence have no row; repeated rows are reported each.
     """
-    sample = docs.select(F.col(text).alias("text")).dropna().orderBy(F.xxhash64("text"), "text").limit(training_texts)
+    sample = distinct_texts(docs.select(F.col(text).alias("text")).dropna(), "text", training_texts)
     model = fit([row.text for row in sample.toLocalIterator()])
 
     @F.arrow_udf("array<struct<paragraph: int, lines: int, family: string, score: double>>")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from equiscope.llm import languages, licences
+from equiscope.llm.samples import distinct_texts
 
 WORDS = {
     "en": "the house with water and people that would through every night because children were laughing".split(),
@@ -99,3 +100,14 @@ def test_wrapped_notices_and_several_in_one_line():
     assert stated("licensed under the GNU Affero General Public License") == ["agpl"]
     assert stated("licensed under the GNU General Public License") == ["gpl"]
     assert stated("licensed under the GNU Lesser General Public License") == ["lgpl"]
+
+
+def test_repeated_texts_count_once_in_samples(spark, monkeypatch):
+    rows = [(f"text {k % 300}" if k < 600 else f"copy {k % 5}", "en") for k in range(9000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    monkeypatch.setattr(languages, "fit", lambda texts, _: texts)
+    picked = languages.fit_on(docs, texts_per_language=100)
+    assert len(picked) == len(set(picked)) == 100
+    sample = [r.text for r in distinct_texts(docs, "text", 100).collect()]
+    assert len(sample) == len(set(sample)) == 100
+    assert distinct_texts(docs.limit(0), "text", 100).collect() == []
