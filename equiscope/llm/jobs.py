@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscope.llm import byte_bpe, html_text, languages, licences, line_windows, near_duplicates, source_mixing, token_counts, vector_index
+from equiscope.llm import (
+    byte_bpe,
+    html_text,
+    infilling,
+    languages,
+    licences,
+    line_windows,
+    near_duplicates,
+    signature_trees,
+    source_mixing,
+    token_counts,
+    vector_index,
+)
 
 #: Tokens that fit into one training window.
 CONTEXT_TOKENS = 1024
@@ -88,3 +100,16 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_shingle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined by 80% of common five-word shingles: doc_id, n_shingles, component_id."""
+    return signature_trees.linked_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored: doc_id, the cut, and SHA-256 of both texts."""
+    docs = infilling.rearranged(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha(F.col("output")).alias("output_sha256"),
+                       sha(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
