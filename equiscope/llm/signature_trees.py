@@ -1,7 +1,7 @@
 """Texts that share most of their word shingles, joined by signature trees.
 
-A signature tree holds a group of texts. Each text has a bitmap with a bit for every shingle; each node
-above has the bits of all its texts combined, and the range of their sizes. Walking down a tree against
+A signature tree holds a group of texts. Each text has a bitmap with a bit for every shingle, longer for
+longer texts; each node above has the bits of all its texts combined, and the range of their sizes. Walking down a tree against
 itself drops a pair of nodes as soon as the bits that both have are too few for any two of their texts to
 be similar. Texts that are joined already, directly or through others, are passed over.
 
@@ -29,8 +29,8 @@ from equiscope.llm.word_hashes import mixed, shingle_hashes, text_batches
 
 #: Words of a shingle, and the percentage of common shingles (of all that either text has) that links two texts.
 SHINGLE_WORDS, PERCENT = 5, 80
-#: Bits of a text's bitmap, and nodes below each node of a tree.
-BITS, FAN = 2048, 8
+#: Bytes of the shortest bitmap, and nodes below each node of a tree.
+LEAST_BYTES, FAN = 32, 8
 #: A shingle is common if it makes up more than one in so many of all; so there are fewer common ones than this.
 COMMON = 500_000
 #: Shingles that are counted together when looking for common ones.
@@ -39,22 +39,28 @@ COUNTED = 2_000_000
 TREE_TEXTS, TREE_SHINGLES = 20_000, 1_000_000
 
 
-def bitmaps(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A bitmap (BITS / 8 bytes) for each text, from the shingle hashes of one after another."""
-    bits = np.zeros((len(counts), BITS), bool)
-    bits[np.repeat(np.arange(len(counts)), counts), hashes >> np.uint64(64 - BITS.bit_length() + 1)] = True
-    return np.packbits(bits, axis=1)
+def bitmaps(hashes: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A bitmap for each text, from the shingle hashes of one after another; it has two to four bits for each shingle."""
+    found = []
+    for end, count in zip(np.cumsum(counts), counts, strict=True):
+        bits = np.zeros(max(8 * LEAST_BYTES, 2 << int(count - 1).bit_length()) if count else 8 * LEAST_BYTES, bool)
+        bits[hashes[end - count : end] & np.uint64(len(bits) - 1)] = True
+        found.append(np.packbits(bits, bitorder="little").tobytes())
+    return found
 
 
 class SignatureTree:
     """Texts with their bitmaps and sizes (shingles), and above them nodes with combined bits and ranges of sizes."""
 
-    def __init__(self, maps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, asking: np.ndarray, percent: int) -> None:
-        """Texts with equal `groups` are joined already; a link has at least one text that is `asking`."""
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray, asking: np.ndarray, percent: int) -> None:
+        """`bits` has the bitmaps as rows of 64-bit words. Texts with equal `groups` are joined already.
+
+        `asking` has some columns of flags; of each, one text of a link has the flag at least.
+        """
         # Similar texts stand together: by size class, then by the first bits of their bitmaps.
-        self.order = np.lexsort((np.ascontiguousarray(maps[:, :8]).view(">u8")[:, 0], np.log(sizes) // np.log(1.25)))
+        self.order = np.lexsort((bits[:, 0], np.log(sizes) // np.log(1.25)))
         self.groups, self.percent = groups[self.order], percent
-        bits, sizes = np.ascontiguousarray(maps[self.order]).view(np.uint64), sizes[self.order].astype(np.int64)
+        bits, sizes = bits[self.order], sizes[self.order].astype(np.int64)
         spare = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)  # shingles that found their bit taken
         self.levels = [(bits, sizes, sizes, spare, asking[self.order])]
         while len(bits) > 1:
@@ -70,7 +76,7 @@ class SignatureTree:
         common = np.bitwise_count(bits[one, None] & bits[None, other]).sum(axis=2, dtype=np.int64)
         overlap = np.minimum(common + np.minimum(spare[one, None], spare[other]), np.minimum(most[one, None], most[other]))
         hopeful = (100 + self.percent) * overlap >= self.percent * (least[one, None] + least[other])
-        hopeful &= asking[one, None] | asking[other]
+        hopeful &= (asking[one, None] | asking[other]).all(axis=2)
         if a == b:
             hopeful = np.triu(hopeful, 0 if level else 1)
         return [(level, one.start + i, other.start + j) for i, j in np.argwhere(hopeful)[::-1].tolist()]
@@ -95,6 +101,25 @@ class SignatureTree:
         return found
 
 
+def links(maps: list[bytes], sizes: np.ndarray, groups: np.ndarray, asking: np.ndarray, percent: int,
+          similar: Callable[[int, int], bool]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links among texts with bitmaps of any length, and the texts' groups after joining them.
+
+    Similar texts have bitmaps of one length or of two that follow each other. So there is a tree for each
+    length, with the texts of the next length, whose bitmaps are folded in half.
+    """
+    lengths, found = np.array([len(own) for own in maps]), []
+    for length in np.unique(lengths):
+        some = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        words = [np.frombuffer(maps[k], np.uint64).reshape(-1, length // 8) for k in some]
+        tree = SignatureTree(np.stack([np.bitwise_or.reduce(own, axis=0) for own in words]), sizes[some], groups[some],
+                             np.stack([asking[some], lengths[some] == length], axis=1), percent)
+        for a, b in tree.links(lambda a, b: similar(int(some[a]), int(some[b]))):
+            found.append((int(some[a]), int(some[b])))
+            groups = np.where(groups == groups[some[b]], groups[some[a]], groups)
+    return found, groups
+
+
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """The hashes, in order, of shingles that make up more than one in COMMON of all: fewer than COMMON."""
 
@@ -144,7 +169,7 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 firsts = [first(hashes[end - n : end]) if n else hashes[:0] for end, n in zip(ends, counts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc"].slice(at, len(some)), pa.array(counts, pa.int64()), *map(pa.array, names.view(np.int64)),
-                     pa.array([row.tobytes() for row in bitmaps(hashes, counts)], pa.binary()),
+                     pa.array(bitmaps(hashes, counts), pa.binary()),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate(firsts).view(np.int64))],
                     ["doc", "n_shingles", "set_a", "set_b", "bitmap", "firsts"])
                 at += len(some)
@@ -157,11 +182,8 @@ def _clusters(members: DataFrame, percent: int) -> DataFrame:
 
     def connected(rows: pa.Table) -> pa.Table:
         docs, n = rows["doc"].to_numpy(), len(rows)
-        maps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint8).reshape(n, -1)
-        tree = SignatureTree(maps, rows["n_shingles"].to_numpy(), np.arange(n), np.ones(n, bool), percent)
-        tree.links(lambda a, b: True)
-        docs = docs[tree.order]
-        _, group, sizes = np.unique(tree.groups, return_inverse=True, return_counts=True)
+        _, groups = links(rows["bitmap"].to_pylist(), rows["n_shingles"].to_numpy(), np.arange(n), np.ones(n, bool), percent, lambda a, b: True)
+        _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
         least = np.full(len(sizes), np.iinfo(np.int64).max)
         np.minimum.at(least, group, docs)
         kept = sizes[group] > 1
@@ -185,12 +207,10 @@ def _links(tasks: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             return 100 * common >= percent * (counts[a] + counts[b] - common)
 
         filled = np.flatnonzero(counts)
-        found = []
-        if len(filled):
-            tree = SignatureTree(bitmaps(hashes, counts)[filled], counts[filled], rows["group"].to_numpy()[filled],
-                                 rows["asking"].to_numpy()[filled], percent)
-            found = tree.links(lambda a, b: similar(filled[a], filled[b]))
-        pairs = docs[filled[np.array(found, np.int64).reshape(-1, 2)]] if len(filled) else np.zeros((0, 2), np.int64)
+        maps = bitmaps(hashes, counts)
+        found, _ = links([maps[k] for k in filled], counts[filled], rows["group"].to_numpy()[filled], rows["asking"].to_numpy()[filled],
+                         percent, lambda a, b: similar(filled[a], filled[b]))
+        pairs = docs[filled[np.array(found, np.int64).reshape(-1, 2)]]
         return pa.table({"high": pairs.max(axis=1), "low": pairs.min(axis=1)})
 
     return texts.join(tasks, "doc").groupBy("cluster", "part").applyInArrow(linked, "high long, low long")

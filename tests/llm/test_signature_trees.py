@@ -79,6 +79,6 @@ def test_tree_drops_no_similar_pair():
     alike = {(a, b) for a in range(len(sets)) for b in range(a)
              if 100 * (common := len(np.intersect1d(sets[a], sets[b]))) >= 80 * (sizes[a] + sizes[b] - common)}
     asked = set()
-    tree = S.SignatureTree(S.bitmaps(np.concatenate(sets), sizes), sizes, np.arange(len(sets)), np.ones(len(sets), bool), 80)
-    tree.links(lambda a, b: asked.add((max(a, b), min(a, b))))
-    assert alike and alike <= asked and len(asked) < len(sets) ** 2 / 8
+    S.links(S.bitmaps(np.concatenate(sets), sizes), sizes, np.arange(len(sets)), np.ones(len(sets), bool), 80,
+            lambda a, b: asked.add((max(a, b), min(a, b))))
+    assert alike and alike <= asked and len(asked) < 2 * len(alike)
