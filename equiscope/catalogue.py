@@ -10,11 +10,8 @@ expressions, so a new measure is a new entry here rather than new code.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.sql import Column
-
-from equiscope.functions import cells as C
+from equiscope.functions.cells import Ratio
 
 # Census cells the measures read, per table, as cell numbers.  A cell is the
 # column "<table>e<n>" (n not zero-padded), e.g. B18120e4.
@@ -117,8 +114,6 @@ GROUP_BY_TOKEN = {
 # Years covered by the disability formulas; earlier years have none.
 FIRST_DISABILITY_YEAR = 2005
 
-Formula = Callable[[], Column]
-
 
 @dataclass(frozen=True)
 class Vintage:
@@ -126,7 +121,7 @@ class Vintage:
 
     first: int | None  # None: no lower bound
     last: int | None  # None: no upper bound
-    formula: Formula
+    ratio: Ratio
 
 
 @dataclass(frozen=True)
@@ -143,37 +138,56 @@ class Measure:
     def disability(self) -> bool:
         return self.characteristic == CHAR_DISABILITY
 
+    @property
+    def complement(self) -> bool:
+        """Whether the rate is one minus its quotient, the same in all layouts."""
+        return any(v.ratio.complement for v in self.vintages)
+
+
+def _age(name, topic, group, descending, ratio) -> Measure:
+    return Measure(name, topic, group, CHAR_AGE, descending, (Vintage(None, None, ratio),))
+
+
+Cells = tuple[tuple[str, int], ...]
+
+
+def s(table: str, *numbers: int) -> Cells:
+    """The listed cells of one table."""
+    return tuple((table, n) for n in numbers)
+
 
-def _age(name, topic, group, descending, formula) -> Measure:
-    return Measure(name, topic, group, CHAR_AGE, descending, (Vintage(None, None, formula),))
+def r(table: str, start: int, end: int, step: int) -> Cells:
+    """Cells start, start + step, ..., up to and including ``end``."""
+    return s(table, *range(start, end + 1, step))
 
 
-s = C.cells  # sum of listed cells of one table
-r = C.cell_range  # sum of cells start, start+step, ..., end (end included)
+def _below(above: Cells, below: Cells) -> Ratio:
+    """The share below poverty: one minus the share at or above it."""
+    return Ratio(above, above + below, complement=True)
 
 DISABILITY_RATES: tuple[Measure, ...] = (
     Measure(
         "Employed_disability", TOPIC_EMPLOYMENT, GROUP_DISABILITY, CHAR_DISABILITY, True,
         (
-            Vintage(2005, 2007, lambda: C.share(s("B18020", 5, 8, 12, 15), s("B18020", 2))),
-            Vintage(2008, 2008, lambda: C.share(s("B18120", 4, 11), s("B18120", 3, 10))),
-            Vintage(2009, None, lambda: C.share(s("B18120", 4), s("B18120", 4, 13, 22))),
+            Vintage(2005, 2007, Ratio(s("B18020", 5, 8, 12, 15), s("B18020", 2))),
+            Vintage(2008, 2008, Ratio(s("B18120", 4, 11), s("B18120", 3, 10))),
+            Vintage(2009, None, Ratio(s("B18120", 4), s("B18120", 4, 13, 22))),
         ),
     ),
     Measure(
         "Employed_no_disability", TOPIC_EMPLOYMENT, GROUP_NO_DISABILITY, CHAR_DISABILITY, True,
         (
-            Vintage(2005, 2007, lambda: C.share(s("B18020", 20, 23, 27, 30), s("B18020", 17))),
-            Vintage(2008, 2008, lambda: C.share(s("B18120", 7, 14), s("B18120", 6, 13))),
-            Vintage(2009, None, lambda: C.share(s("B18120", 11), s("B18120", 11, 20, 29))),
+            Vintage(2005, 2007, Ratio(s("B18020", 20, 23, 27, 30), s("B18020", 17))),
+            Vintage(2008, 2008, Ratio(s("B18120", 7, 14), s("B18120", 6, 13))),
+            Vintage(2009, None, Ratio(s("B18120", 11), s("B18120", 11, 20, 29))),
         ),
     ),
     Measure(
         "Prop_below_poverty_disability", TOPIC_POVERTY, GROUP_DISABILITY, CHAR_DISABILITY, True,
         (
-            Vintage(2005, 2007, lambda: C.complement_of_total(
-                s("B18030", 6, 9, 12, 15, 19, 22, 25, 28), s("B18030", 2))),
-            Vintage(2008, None, lambda: C.complement_share(
+            Vintage(2005, 2007, Ratio(
+                s("B18030", 6, 9, 12, 15, 19, 22, 25, 28), s("B18030", 2), complement=True)),
+            Vintage(2008, None, _below(
                 r("B18130", 5, 40, 7), r("B18130", 4, 39, 7))),
         ),
     ),
@@ -181,9 +195,9 @@ DISABILITY_RATES: tuple[Measure, ...] = (
         "Prop_below_poverty_no_disability", TOPIC_POVERTY, GROUP_NO_DISABILITY, CHAR_DISABILITY,
         True,
         (
-            Vintage(2005, 2007, lambda: C.complement_of_total(
-                s("B18030", 33, 36, 39, 42, 46, 49, 52, 55), s("B18030", 29))),
-            Vintage(2008, None, lambda: C.complement_share(
+            Vintage(2005, 2007, Ratio(
+                s("B18030", 33, 36, 39, 42, 46, 49, 52, 55), s("B18030", 29), complement=True)),
+            Vintage(2008, None, _below(
                 r("B18130", 8, 43, 7), r("B18130", 7, 42, 7))),
         ),
     ),
@@ -212,37 +226,37 @@ _EMP_65_D = (73, 78, 83, 159, 164, 169)
 def _burden(table: str, prefix: str, topic: str) -> tuple[Measure, ...]:
     return (
         _age(f"{prefix}_under_35", topic, GROUP_UNDER_35, False,
-             lambda: C.net_share(s(table, 6, 7, 13, 14), s(table, 2, 9), s(table, 8, 15))),
+             Ratio(s(table, 6, 7, 13, 14), s(table, 2, 9), s(table, 8, 15))),
         _age(f"{prefix}_35_64", topic, GROUP_35_64, False,
-             lambda: C.net_share(s(table, 20, 21), s(table, 16), s(table, 22))),
+             Ratio(s(table, 20, 21), s(table, 16), s(table, 22))),
         _age(f"{prefix}_65", topic, GROUP_65, False,
-             lambda: C.net_share(s(table, 27, 28), s(table, 23), s(table, 29))),
+             Ratio(s(table, 27, 28), s(table, 23), s(table, 29))),
         _age(f"{prefix}_tot", topic, GROUP_TOTAL, False,
-             lambda: C.net_share(r(table, 6, 27, 7) + r(table, 7, 28, 7), s(table, 1),
+             Ratio(r(table, 6, 27, 7) + r(table, 7, 28, 7), s(table, 1),
                                  r(table, 8, 29, 7))),
     )
 
 
 AGE_RATES: tuple[Measure, ...] = (
     _age("Owner_occ_under_35", TOPIC_OWNER_OCC, GROUP_UNDER_35, True,
-         lambda: C.share_of_parts(s("B25007", 3, 4), s("B25007", 13, 14))),
+         Ratio(s("B25007", 3, 4), s("B25007", 3, 4) + s("B25007", 13, 14))),
     _age("Owner_occ_35_64", TOPIC_OWNER_OCC, GROUP_35_64, True,
-         lambda: C.share_of_parts(r("B25007", 5, 8, 1), r("B25007", 15, 18, 1))),
+         Ratio(r("B25007", 5, 8, 1), r("B25007", 5, 8, 1) + r("B25007", 15, 18, 1))),
     _age("Owner_occ_65_over", TOPIC_OWNER_OCC, GROUP_65, True,
-         lambda: C.share_of_parts(s("B25007", 9, 10, 11), s("B25007", 19, 20, 21))),
+         Ratio(s("B25007", 9, 10, 11), s("B25007", 9, 10, 11) + s("B25007", 19, 20, 21))),
     _age("Prop_below_pov_under_35", TOPIC_POVERTY, GROUP_UNDER_35, True,
-         lambda: C.complement_share(s("B17001", 39, 40, 53, 54), s("B17001", 10, 11, 24, 25))),
+         _below(s("B17001", 39, 40, 53, 54), s("B17001", 10, 11, 24, 25))),
     _age("Prop_below_pov_35_64", TOPIC_POVERTY, GROUP_35_64, True,
-         lambda: C.complement_share(s("B17001", 41, 42, 43, 55, 56, 57),
+         _below(s("B17001", 41, 42, 43, 55, 56, 57),
                                     s("B17001", 12, 13, 14, 26, 27, 28))),
     _age("Prop_below_pov_65", TOPIC_POVERTY, GROUP_65, True,
-         lambda: C.complement_share(s("B17001", 44, 45, 58, 59), s("B17001", 15, 16, 29, 30))),
+         _below(s("B17001", 44, 45, 58, 59), s("B17001", 15, 16, 29, 30))),
     _age("Employed_under_35", TOPIC_EMPLOYMENT, GROUP_UNDER_35, True,
-         lambda: C.share(s("B23001", *_EMP_U35_N), s("B23001", *_EMP_U35_D))),
+         Ratio(s("B23001", *_EMP_U35_N), s("B23001", *_EMP_U35_D))),
     _age("Employed_35_64", TOPIC_EMPLOYMENT, GROUP_35_64, True,
-         lambda: C.share(s("B23001", *_EMP_MID_N), s("B23001", *_EMP_MID_D))),
+         Ratio(s("B23001", *_EMP_MID_N), s("B23001", *_EMP_MID_D))),
     _age("Employed_65_over", TOPIC_EMPLOYMENT, GROUP_65, True,
-         lambda: C.share(s("B23001", *_EMP_65_N), s("B23001", *_EMP_65_D))),
+         Ratio(s("B23001", *_EMP_65_N), s("B23001", *_EMP_65_D))),
     *_burden("B25093", "Hburden", TOPIC_OWNER_BURDEN),
     *_burden("B25072", "Rburden", TOPIC_RENTER_BURDEN),
 )

@@ -85,9 +85,24 @@ def ref(name: str) -> Expr:
     return Expr(quote(name))
 
 
+def numbered(prefix: str, *numbers: int, digits: int = 0) -> list[str]:
+    """Names of the columns ``prefix`` + number, the number padded with zeros to ``digits``."""
+    return [f"{prefix}{n:0{digits}d}" for n in numbers]
+
+
+def double(name: str) -> Expr:
+    """A column as a double."""
+    return Expr(f"CAST({quote(name)} AS DOUBLE)")
+
+
+def column_sum(prefix: str, *numbers: int, digits: int = 0) -> Expr:
+    """Sum of the numbered columns of any prefix: ``column_sum("B18120m", 4, 11, digits=3)``."""
+    return add([double(name) for name in numbered(prefix, *numbers, digits=digits)])
+
+
 def cell(table: str, n: int) -> Expr:
     """Cell ``n`` of census ``table`` as a double."""
-    return Expr(f"CAST({quote(f'{table}e{n}')} AS DOUBLE)")
+    return double(f"{table}e{n}")
 
 
 def add(terms: list[Expr]) -> Expr:
@@ -101,7 +116,7 @@ def add(terms: list[Expr]) -> Expr:
 
 def cells(table: str, *numbers: int) -> Expr:
     """Sum of an explicit list of cells of one table."""
-    return add([cell(table, n) for n in numbers])
+    return column_sum(f"{table}e", *numbers)
 
 
 def cell_range(table: str, start: int, end: int, step: int = 1) -> Expr:
@@ -125,11 +140,6 @@ def share(numerator, denominator) -> Expr:
     return div(numerator, denominator)
 
 
-def share_of_parts(part: Expr, rest: Expr) -> Expr:
-    """N / (N + rest): the share of ``part`` in a universe made of two sums."""
-    return div(part, part + rest)
-
-
 def complement_share(above, below) -> Expr:
     """1 - (A / (A + B)), kept in exactly this floating-point form.
 
@@ -139,16 +149,44 @@ def complement_share(above, below) -> Expr:
     return 1.0 - div(a, a + b)
 
 
-def complement_of_total(above, total) -> Expr:
-    """1 - (A / T) for a published total T."""
-    return 1.0 - div(above, total)
-
-
 def net_share(numerator, universe, excluded) -> Expr:
     """N / (D - X): a share whose universe leaves out the ``excluded`` sum."""
     return div(numerator, _expr(universe) - _expr(excluded))
 
 
+@dataclass(frozen=True)
+class Ratio:
+    """A rate as the cells, each (table, number), that it is made of.
+
+    The value is the sum of ``part`` over the sum of ``universe`` without the ``excluded`` cells, or, as a
+    ``complement``, one minus that quotient.
+    """
+
+    part: tuple[tuple[str, int], ...]
+    universe: tuple[tuple[str, int], ...]
+    excluded: tuple[tuple[str, int], ...] = ()
+    complement: bool = False
+
+    @property
+    def numerator(self) -> Expr:
+        return add([cell(*c) for c in self.part])
+
+    @property
+    def denominator(self) -> Expr:
+        universe = add([cell(*c) for c in self.universe])
+        return universe - add([cell(*c) for c in self.excluded]) if self.excluded else universe
+
+    @property
+    def value(self) -> Expr:
+        return quotient(self.numerator, self.denominator, self.complement)
+
+
+def quotient(numerator, denominator, complement: bool) -> Expr:
+    """N / D, or 1 - (N / D)."""
+    found = div(numerator, denominator)
+    return 1.0 - found if complement else found
+
+
 def odds(p) -> Expr:
     """p / (1 - p); a proportion of one gives +Infinity."""
     return div(p, 1.0 - _expr(p))

@@ -17,11 +17,12 @@ from equiscope.functions import labels as L
 from equiscope.functions.names import year_from_name
 from equiscope.operators import reshape as U
 from equiscope.operators.ranking import average_rank, row_index, sort_by_key
-from equiscope.plans import audits, measures as M, reports as R, tracts as T
+from equiscope.plans import audits, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T
 from equiscope.plans.indicators import YEAR, latest_columns, latest_measures, latest_panel
 from equiscope.session import run_folder, stable_folder
 from equiscope.sources.sinks import read_report, read_tidy_csv, write_partitioned, write_tidy_csv
-from equiscope.sources.tables import METRO_TABLE, metro_rows, read_table, tract_rows
+from equiscope.sources.tables import METRO_TABLE, margin_rows, metro_rows, read_table, tract_rows
+from equiscope.streaming import panel_store
 
 KEY = "CBSA"
 
@@ -299,6 +300,28 @@ def focus_metro_vs_peers(spark: SparkSession, tables_dir: str, focus: int | None
     return M.focus_vs_peers(ranked, KEY, focus)
 
 
+# -- figures with the survey's margins of error -----------------------------------------------
+
+def measure_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metro rate and odds ratio with its margin of error at 90% confidence."""
+    return P.measure_margins(metro_rows(spark, tables_dir), margin_rows(spark, tables_dir), KEY)
+
+
+def rank_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each metro's rank on each measure, between the best and the worst that the margins allow."""
+    return P.rank_ranges(measure_margins(spark, tables_dir), KEY)
+
+
+def rank_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places each metro moved since the year before, and whether the survey's noise could explain it."""
+    return P.rank_moves(rank_ranges(spark, tables_dir), KEY)
+
+
+def long_run_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro rates and disparities that rose or fell over the years by more than the survey's noise."""
+    return P.long_run_trends(measure_margins(spark, tables_dir), KEY)
+
+
 # -- reshaping and labelling steps ----------------------------------------------------------
 
 def unpivot_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,3 +449,31 @@ def metro_tract_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tract_disparity_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracts in their metro's worst tenth on the employment odds ratio three or more years running."""
     return T.disparity_hotspots(tract_rows(spark, tables_dir))
+
+
+def tract_five_year_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract rates and ranks from the counts of five years together, as one year's are too small to compare."""
+    return N.pooled_rates(tract_rows(spark, tables_dir))
+
+
+def metro_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly poverty, disability and renting are spread over each metro's tracts."""
+    return N.segregation(tract_rows(spark, tables_dir))
+
+
+def gap_people_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People with a disability who would have to be in work or out of poverty to close their metro's gap."""
+    return N.people_to_close_gap(tract_rows(spark, tables_dir))
+
+
+def tract_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract figures that changed because their year was delivered again."""
+    return N.revised_figures(tract_rows(spark, tables_dir))
+
+
+def tract_panel_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all tract deliveries into a new stored panel, one after another; the log of what each did."""
+    rows = tract_rows(spark, tables_dir)
+    store = store or run_folder(spark, "tract_panel_store")
+    panel_store.create(rows, store)
+    return panel_store.merge(spark, store, rows)

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,6 +223,46 @@ def _join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str) -
     return joined.drop(*[f"_rk_j_{i}" for i in range(len(on))])
 
 
+BOUND_PAIRS = 2_000_000  # comparisons held in memory at a time when bounding ranks
+
+
+def rank_bounds(df: DataFrame, by: Sequence[str], value: str, margin: str, descending: bool | str | Column = False,
+                best_col: str = "BEST_RANK", worst_col: str = "WORST_RANK") -> DataFrame:
+    """Add the best and the worst rank each row could hold within its ``by`` group, given margins of error.
+
+    Two rows differ clearly if both have a margin and their values lie further apart than the square root of the sum
+    of their squared margins.  The best rank is one more than the rows clearly ahead; the worst is the number of rows
+    with a value (neither null nor NaN) without those clearly behind.  A row without a margin has neither.  ``descending``
+    is as in :func:`average_rank`.
+
+    The comparison is between all rows of a group, but only its counts leave the task: a group takes memory in
+    proportion to its rows, and time to their square (a second for 20,000 rows).
+    """
+    staged = df.withColumns({"_rb_v": F.when(_direction(descending), -F.col(value)).otherwise(F.col(value)), best_col: F.lit(None).cast("long"),
+                             worst_col: F.lit(None).cast("long")})
+
+    def bounded(rows: pa.Table) -> pa.Table:
+        v, m = (rows[c].to_numpy().astype(float) for c in ("_rb_v", margin))  # null becomes NaN
+        known = np.flatnonzero(~np.isnan(v) & ~np.isnan(m))
+        values, squares = v[known], m[known] ** 2
+        ahead, behind = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        step = max(1, BOUND_PAIRS // max(1, len(known)))
+        for at in range(0, len(known), step):
+            some = slice(at, at + step)
+            gap = values[some, None] - values
+            clear = np.sqrt(squares[some, None] + squares)
+            ahead[some], behind[some] = (gap > clear).sum(axis=1), (-gap > clear).sum(axis=1)
+        best, worst = np.zeros(len(v), np.int64), np.zeros(len(v), np.int64)
+        best[known], worst[known] = 1 + ahead, np.count_nonzero(~np.isnan(v)) - behind
+        without = np.ones(len(v), bool)
+        without[known] = False
+        for name, found in ((best_col, best), (worst_col, worst)):
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(found, mask=without))
+        return rows
+
+    return staged.groupBy(*by).applyInArrow(bounded, staged.schema).drop("_rb_v")
+
+
 def row_index(df: DataFrame, by: Sequence[str], key: str, index_col: str = "INDEX",
               descending: bool = False) -> DataFrame:
     """Number the rows of each group 1..n in key order (keys unique per group)."""

@@ -22,9 +22,10 @@ from equiscope.sources.sinks import read_tidy_csv, write_partitioned, write_tidy
 KEY = "CBSA"
 
 
-def scan_matching_files(spark: SparkSession, folder: str, suffix: str = X.EXTRACT_SUFFIX) -> DataFrame:
-    """Extract files directly in ``folder`` whose names end with ``suffix``."""
-    return X.list_files(spark, folder, suffix).select("file_name", "modified_at")
+def scan_matching_files(spark: SparkSession, folder: str, suffix: str | None = X.EXTRACT_SUFFIX,
+                        pattern: str | None = None) -> DataFrame:
+    """Extract files directly in ``folder`` whose names end with ``suffix`` and match the regular expression ``pattern``."""
+    return X.list_files(spark, folder, suffix, pattern).select("file_name", "modified_at")
 
 
 def dataset_names(files: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -71,6 +72,23 @@ def csv_equity_report(spark: SparkSession, folder: str, output: str) -> DataFram
     return read_tidy_csv(spark, output, KEY)
 
 
+def csv_report_with_quarantine(spark: SparkSession, folder: str, output: str, quarantine: str,
+                               pattern: str = r"metros.csv$") -> DataFrame:
+    """The yearly run that goes on without bad files: the report of the others as CSV at ``output``.
+
+    Files are chosen by ``pattern``, a regular expression that is looked for anywhere in their names.  A file of no
+    covered year, without a cell that its year needs, or with a key that is missing, repeated or no whole number is set
+    aside whole and listed with the reason, as CSV (file_name, REASON) at ``quarantine``.  Both replace earlier output.
+    Without any good file the report is empty.
+    """
+    listing = X.list_files(spark, folder, None, pattern)
+    good, reasons = X.sorted_out(spark, X.describe(spark, listing), KEY)
+    listed = spark.createDataFrame(sorted(reasons.items()), "file_name string, REASON string")
+    write_tidy_csv(listed, quarantine, single_file=True)
+    write_tidy_csv(R.equity_report(X.panel_of(spark, listing, good, KEY), KEY), output, single_file=True)
+    return read_tidy_csv(spark, output, KEY)
+
+
 def extract_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every file in the folder, to keep bad files out of the run."""
     return X.validate_folder(spark, folder)

@@ -10,7 +10,7 @@ doubles per row instead of 215 cells.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,23 +45,37 @@ def vintage_of(year: Column) -> Column:
     )
 
 
-def rate(measure: K.Measure, year: str = YEAR) -> C.Expr:
-    """The measure's value, choosing among its formula layouts by year (null outside them)."""
+def by_layout(measure: K.Measure, of: Callable[[C.Ratio], C.Expr], year: str = YEAR) -> C.Expr:
+    """What ``of`` makes of the measure's ratio in the layout of each row's year (null outside the layouts)."""
     y = C.quote(year)
     branches = []
     for v in measure.vintages:
         if v.first is None and v.last is None:
-            return v.formula()
+            return of(v.ratio)
         if v.last is None:
             cond = f"{y} >= {v.first}"
         elif v.first is None:
             cond = f"{y} <= {v.last}"
         else:
             cond = f"{y} BETWEEN {v.first} AND {v.last}"
-        branches.append(f"WHEN {cond} THEN {v.formula().sql}")
+        branches.append(f"WHEN {cond} THEN {of(v.ratio).sql}")
     return C.Expr("(CASE " + " ".join(branches) + " END)")
 
 
+def rate(measure: K.Measure, year: str = YEAR) -> C.Expr:
+    """The measure's value by the formula of each row's year."""
+    return by_layout(measure, lambda ratio: ratio.value, year)
+
+
+def count_exprs(names: Sequence[str]) -> dict[str, C.Expr]:
+    """The counts that each named rate divides: ``<name>_part`` and ``<name>_universe``."""
+    exprs = {}
+    for name in names:
+        exprs[f"{name}_part"] = by_layout(K.BY_NAME[name], lambda ratio: ratio.numerator)
+        exprs[f"{name}_universe"] = by_layout(K.BY_NAME[name], lambda ratio: ratio.denominator)
+    return exprs
+
+
 def measure_exprs(names: Sequence[str], year: str = YEAR) -> dict[str, C.Expr]:
     """Expressions of the named measures (rates and odds ratios)."""
     exprs: dict[str, C.Expr] = {}
@@ -95,13 +109,13 @@ def latest_measures(rows: DataFrame, key: str, names: Sequence[str] = K.WIDE_ORD
     return latest_per_key(narrow, [YEAR, key], ["loaded_at", "source_file"], [YEAR, key, *names])
 
 
-def latest_columns(rows: DataFrame, key: str, exprs: dict) -> DataFrame:
-    """Row-wise expressions of the latest delivery per (YEAR, key).
+def latest_columns(rows: DataFrame, key: str, exprs: dict, cells: Sequence[str] = K.ALL_CELLS) -> DataFrame:
+    """Row-wise expressions over ``cells`` of the latest delivery per (YEAR, key).
 
     The expressions are computed before the shuffle, so only their results
     travel, not the cells they read.
     """
-    narrow = ensure_cells(rows).select(YEAR, key, "loaded_at", "source_file",
+    narrow = ensure_cells(rows, cells).select(YEAR, key, "loaded_at", "source_file",
                                        *[C.named(e, n) for n, e in exprs.items()])
     return latest_per_key(narrow, [YEAR, key], ["loaded_at", "source_file"], [YEAR, key, *exprs])
 

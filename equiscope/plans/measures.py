@@ -32,7 +32,7 @@ def vintage_rates(rows: DataFrame, key: str, names: Sequence[str], first: int,
     exprs = {}
     for n in names:
         (v,) = [v for v in K.BY_NAME[n].vintages if v.first == first and v.last == last]
-        exprs[n] = v.formula()
+        exprs[n] = v.ratio.value
     return latest_columns(kept, key, exprs)
 
 

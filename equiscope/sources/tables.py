@@ -18,6 +18,7 @@ TRACT_SUFFIX = "tracts.csv"
 
 METRO_TABLE = "metro_extracts"
 TRACT_TABLE = "tract_extracts"
+MARGIN_TABLE = "metro_margins"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,6 +40,10 @@ def metro_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_rows(read_table(spark, tables_dir, METRO_TABLE), METRO_SUFFIX)
 
 
+def margin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel_rows(read_table(spark, tables_dir, MARGIN_TABLE), METRO_SUFFIX)
+
+
 def tract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_rows(read_table(spark, tables_dir, TRACT_TABLE), TRACT_SUFFIX)
 

@@ -1,19 +1,19 @@
 """Merge a new delivery into a stored, year-partitioned tract report.
 
-The store keeps every delivered row (``raw``, partitioned by YEAR), the
-published report (``report``, partitioned by YEAR) and a list of merged
-deliveries (``deliveries``).  Merging appends the rows not stored yet,
-recomputes only the years the delivery touches from all their stored rows,
-and replaces just those report partitions.  A delivery already listed is
-skipped, so repeating a merge changes nothing; a merge interrupted before
-it is listed can simply be run again.
+The store keeps every delivered row (``raw``, partitioned by YEAR) and the published report (``report``,
+partitioned by YEAR).  Merging appends the rows that are not stored yet, recomputes only their years from
+all stored rows, and replaces just those report partitions.  A delivery without new rows changes nothing.
+
+The years to recompute are noted (``pending``) before rows are appended, and struck off once they are
+published.  A merge that was interrupted in between is repaired by the next one, whatever it brings.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from equiscope.plans import reports as R
 from equiscope.plans.indicators import YEAR
@@ -21,52 +21,43 @@ from equiscope.sources.sinks import read_report, write_partitioned
 from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 
 
-def fingerprint(rows: DataFrame, key: str = "GEOID") -> str:
-    """A short identity of a delivery's rows, independent of their order."""
-    h = F.xxhash64(F.col(key), F.col("source_file"), F.col("loaded_at"))
-    r = rows.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.min("loaded_at"), F.max("loaded_at")).first()
-    return f"{r[0]}:{r[1]}:{r[2]}:{r[3]}"
-
-
-def _is_merged(spark: SparkSession, store: str, mark: str) -> bool:
-    try:
-        deliveries = spark.read.schema("DELIVERY string").parquet(f"{store}/deliveries")
-    except AnalysisException:
-        return False
-    return not deliveries.where(F.col("DELIVERY") == mark).isEmpty()
+def _note(spark: SparkSession, store: str, years: list[int]) -> None:
+    spark.createDataFrame([(year,) for year in years], f"{YEAR} int").coalesce(1).write.mode("overwrite").parquet(f"{store}/pending")
 
 
-def _record(spark: SparkSession, store: str, mark: str) -> None:
-    spark.createDataFrame([(mark,)], "DELIVERY string").write.mode("append").parquet(f"{store}/deliveries")
+def _noted(spark: SparkSession, store: str) -> list[int]:
+    return [r[0] for r in spark.read.schema(f"{YEAR} int").parquet(f"{store}/pending").collect()]
 
 
 def build(spark: SparkSession, store: str, rows: DataFrame, key: str = "GEOID",
           suffix: str = TRACT_SUFFIX) -> None:
-    """First run: store the rows and publish the report of every year."""
+    """First run: store the rows and publish the report of every year, in place of whatever the store held."""
     kept = panel_rows(rows, suffix)
     kept.write.mode("overwrite").partitionBy(YEAR).parquet(f"{store}/raw")
     stored = spark.read.schema(kept.schema).parquet(f"{store}/raw")
-    write_partitioned(R.equity_report(stored, key), f"{store}/report", "YEAR")
-    _record(spark, store, fingerprint(kept, key))
+    write_partitioned(R.equity_report(stored, key), f"{store}/report", YEAR)
+    _note(spark, store, [])
 
 
 def merge(spark: SparkSession, store: str, delivery: DataFrame, key: str = "GEOID",
           suffix: str = TRACT_SUFFIX) -> list[int]:
-    """Merge ``delivery``; returns the years whose report partitions were replaced."""
-    rows = panel_rows(delivery, suffix)
-    mark = fingerprint(rows, key)
-    if _is_merged(spark, store, mark):
-        return []
-    # One value per year the delivery touches.
-    years = sorted(r[0] for r in rows.select(YEAR).distinct().collect() if r[0] is not None)
+    """Merge ``delivery``; returns the years whose report partitions were replaced.
+
+    A row is new if no stored row of its year has its geography, file and load time.
+    """
+    rows = panel_rows(delivery, suffix).where(F.col(YEAR).isNotNull())
+    raw = spark.read.schema(rows.schema).parquet(f"{store}/raw")
+    same = [YEAR, key, "source_file", "loaded_at"]
+    stored = raw.select(*[F.col(c).alias(f"_{c}") for c in same])
+    new = rows.join(stored, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]), "left_anti")
+    # One value per year with new rows.
+    years = sorted({r[0] for r in new.select(YEAR).distinct().collect()} | set(_noted(spark, store)))
     if years:
-        keys = [key, "source_file", "loaded_at"]
-        stored_keys = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years)).select(YEAR, *keys)
-        new = rows.join(stored_keys, [YEAR, *keys], "left_anti")
+        _note(spark, store, years)
         new.write.mode("append").partitionBy(YEAR).parquet(f"{store}/raw")
         touched = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years))
-        write_partitioned(R.equity_report(touched, key), f"{store}/report", "YEAR", replace_only_touched=True)
-    _record(spark, store, mark)
+        write_partitioned(R.equity_report(touched, key), f"{store}/report", YEAR, replace_only_touched=True)
+        _note(spark, store, [])
     return years
 
 

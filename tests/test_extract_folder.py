@@ -148,3 +148,40 @@ def test_a_year_before_2005_fails_the_strict_disability_report(spark, tmp_path):
     assert R.age_report(panel).count() == 3 * 34
     with pytest.raises(Exception, match="2004"):
         R.disability_report(panel, strict=True).collect()
+
+
+def test_report_goes_on_without_bad_files(spark, tmp_path):
+    folder, out, aside = tmp_path / "mixed", str(tmp_path / "report"), str(tmp_path / "aside")
+    folder.mkdir()
+
+    def write(name, year, drop=(), key="CBSA", change=None):
+        header = [key if h == "CBSA" else h for h in ["CBSA", "NAME", *_cells(year)] if h not in drop]
+        rows = _rows(["CBSA" if h == key else h for h in header], year, change)
+        _write(folder, name, header, rows, line_end="\n\n")  # blank lines don't count
+
+    def set_key(row, value):
+        def change(header, rows):
+            rows[row][header.index("CBSA")] = value
+        return change
+
+    write("acs2007_metros.csv", 2007)
+    write("acs2009_metros.csv", 2009)
+    good = E.csv_report_with_quarantine(spark, str(folder), out, aside).toPandas()
+    assert set(good.YEAR) == {"2007", "2009"} and len(good) == 2 * 3 * 44
+    write("acs2004_metros.csv", 2007)
+    write("acsnew_metros.csv", 2009)
+    write("acs2010_metros.csv", 2010, drop=["B17001e10"])
+    write("acs2011_metros.csv", 2011, key="METRO")
+    write("acs2012_metros.csv", 2012, change=set_key(1, " 10180 "))
+    write("acs2013_metros.csv", 2013, change=set_key(2, "12.5"))
+    write("acs2014_metros.csv", 2014, change=set_key(0, ""))
+    write("acs2015_metros.csv.bak", 2015)
+    same_rows(E.csv_report_with_quarantine(spark, str(folder), out, aside).toPandas(), good)
+    listed = {r.file_name: r.REASON for r in spark.read.option("header", True).csv(aside).collect()}
+    assert listed == {"acs2004_metros.csv": "bad year", "acsnew_metros.csv": "bad year", "acs2010_metros.csv": "missing cells",
+                      "acs2011_metros.csv": "bad key", "acs2012_metros.csv": "bad key", "acs2013_metros.csv": "bad key", "acs2014_metros.csv": "bad key"}
+    chosen = E.csv_report_with_quarantine(spark, str(folder), out, aside, pattern=r"^acs(2009|2015)_")
+    assert {r.YEAR for r in chosen.select("YEAR").distinct().collect()} == {"2009", "2015"}
+    assert E.csv_report_with_quarantine(spark, str(folder), out, aside, pattern="acs2004").isEmpty()
+    assert E.csv_report_with_quarantine(spark, str(folder), out, aside, pattern="nothing").isEmpty()
+    assert [r.file_name for r in E.scan_matching_files(spark, str(folder), None, "2015").collect()] == ["acs2015_metros.csv.bak"]
