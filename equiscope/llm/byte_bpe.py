@@ -88,23 +88,38 @@ def _codec(tokens: tuple[bytes, ...]) -> ByteBpe:
     return ByteBpe(list(tokens))
 
 
-def with_token_ids(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int32))
+
+
+def with_token_ids(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """`docs` with a column `ids`: the whole `text` as token ids, without special tokens.
 
-    A null or empty text has an empty list. An existing column named `ids` is replaced, all other
-    columns and repeated rows stay as they are.
+    With `decoded`, a binary column of that name holds the bytes that the ids decode to, from the same pass and the same
+    copy of the vocabulary. A null or empty text has an empty list. Existing columns of these names are replaced, all
+    other columns and repeated rows stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))  # as large as the vocabulary
 
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared.value)
+        for batch in texts:
+            yield _id_lists([codec.encode(x.as_py() or "") for x in batch])
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
         for batch in texts:
             found = [codec.encode(x.as_py() or "") for x in batch]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int32))
+            back = pa.array([decode(shared.value, own) for own in found], pa.binary())
+            yield pa.StructArray.from_arrays([_id_lists(found), back], ["ids", "decoded"])
 
-    return docs.withColumn(ids, encoded(F.col(text)))
+    if decoded is None:
+        return docs.withColumn(ids, encoded(F.col(text)))
+    found = docs.withColumn("__both", both_ways(F.col(text)))
+    return found.withColumns({ids: F.col("__both.ids"), decoded: F.col("__both.decoded")}).drop("__both")
 
 
 def with_decoded_bytes(docs: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

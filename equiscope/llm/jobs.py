@@ -95,8 +95,7 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: doc_id, n_tokens, and SHA-256 of the ids and of the decoded bytes."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    docs = byte_bpe.with_token_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    docs = byte_bpe.with_decoded_bytes(docs.drop("text"), ranks)
+    docs = byte_bpe.with_token_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, decoded="decoded")
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary")
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

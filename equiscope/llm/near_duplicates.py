@@ -188,7 +188,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     banded = classes.select(F.col("first").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc").alias("center"), F.max("doc").alias("last")).filter("last > center")
     members = stored(banded.join(shared, "band").select("center", "doc", "n_shingles").distinct(), "candidates")
-    how = (docs, id, text, words, similarity)
+    # Few documents are candidates, so theirs are the only texts that move.
+    texts = docs.select(F.col(id).cast("long").alias(id), text)
+    texts = stored(texts.join(members.select(F.col("doc").alias(id)).distinct(), id, "left_semi"), "candidate-texts")
+    how = (texts, id, text, words, similarity)
     near_first = components(_compared(_with_center(members), *how))
     more = _compared(_with_rest(members, near_first), *how)
     reached = components(near_first.select(F.col("node").alias("high"), F.col("component").alias("low")).union(more))
@@ -196,7 +199,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     return (signed.join(several, ["set_a", "set_b"], "left").withColumn("node", F.coalesce("first", "doc"))
             .join(reached, "node", "left")
             .select(F.col("doc").alias(id), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc")).alias("component_id"))
+                    F.when(F.expr("n_shingles > 0 and doc is not null"), F.coalesce("component", "node"))
+                    .otherwise(F.col("doc")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id) == F.col("component_id"), F.lit(True))))
 
 
