@@ -41,14 +41,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; copies are repeated rows."""
+    """Documents as often as the mix of sources takes them; copies are repeated rows.
+
+    Null sources are a source of their own. Documents without words have no size and are never taken. Rows that repeat
+    an id and its text share its copies. Further columns stay.
+    """
     return source_mixing.mixture(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token ids, and whether they decode to its text: doc_id, source, lang, n_tokens, token_ids, intact."""
-    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    found = byte_bpe.with_decoded_bytes(byte_bpe.with_token_ids(docs, ranks), ranks)
+    """Every document's token ids, and whether they decode to its text: doc_id, source, lang, n_tokens, token_ids, intact.
+
+    A null text counts as empty and has no tokens. Repeated rows stay repeated; further columns go.
+    """
+    found = byte_bpe.with_token_ids(docs, vocabulary_file("byte_bpe_50k.tiktoken"), decoded="decoded")
     return found.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids",
                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("intact"))
 

@@ -362,13 +362,14 @@ def classify_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = latest_panel(metro_rows(spark, tables_dir), KEY)
-    return U.select_by_prefix(panel, [YEAR, KEY], ["b18120"], ignore_case=True)
+    rows = metro_rows(spark, tables_dir)
+    return latest_panel(rows, KEY, U.columns_with_prefix(rows, ["b18120"]))
 
 
 def drop_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = latest_panel(metro_rows(spark, tables_dir), KEY)
-    return U.drop_by_prefix(panel, ["B1", "B23", "B25007", "B25093"], ["NAME", "source_file", "loaded_at"])
+    rows = metro_rows(spark, tables_dir)
+    kept = U.drop_by_prefix(rows, ["B1", "B23", "B25007", "B25093"], ["NAME", "source_file", "loaded_at", YEAR, KEY])
+    return latest_panel(rows, KEY, kept.columns)
 
 
 def validate_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equiscope.session import computed_once
+
 
 def _direction(descending: bool | str | Column) -> Column:
     if isinstance(descending, bool):
@@ -66,12 +68,16 @@ def average_rank(
     come from an exact percentile over a hash-chosen sample, which makes them
     a function of the data alone: a recomputed task sees the same ranges.
 
+    Groups are counted when the plan is built.  So that ``df`` isn't computed a second time for the ranks, it is
+    written to the session's shared folder first, if there is one; it should hold the columns needed and no more.
+
     ``size_col``, if given, receives the number of rows in the row's group:
     a count over the ranking window when no group was split, otherwise a
     grouped count joined back, so a big group is never gathered into one task.
     """
     limit = split_above if split_above is not None else split_rows(df.sparkSession)
-    desc = _direction(descending)
+    df = computed_once(df.withColumn("_rk_down", _direction(descending)), "to_rank")
+    desc = F.col("_rk_down")
     v = F.col(value).cast("double")
     # Sort key: ascending in the rank's direction.  NaN becomes null so it
     # sorts last; adding 0.0 turns -0.0 into 0.0 so the two tie.
@@ -91,7 +97,7 @@ def average_rank(
     if not groups:
         staged = staged.withColumn("_rk_all", F.lit(0))
         groups = ["_rk_all"]
-    helpers = ["_rk_k", "_rk_asc", "_rk_desc", "_rk_s", "_rk_img"]
+    helpers = ["_rk_down", "_rk_k", "_rk_asc", "_rk_desc", "_rk_s", "_rk_img"]
     if not by:
         helpers.append("_rk_all")
     big = _big_sections(staged, [*groups, "_rk_s"], limit)

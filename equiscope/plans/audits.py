@@ -68,8 +68,10 @@ def duplicate_geographies(raw: DataFrame, key: str = "GEOID") -> DataFrame:
     """Geography-years delivered more than once, and how: rows, files, loads, exact repeats.
 
     Exact repeats are counted by grouping on every column (nulls equal to
-    nulls), which collapses copies map-side before anything is shuffled.
+    nulls), for the few geography-years alone that occur more than once.
     """
+    repeated = raw.groupBy(F.col(YEAR).alias("_y"), F.col(key).alias("_k")).count().where("count > 1").drop("count")
+    raw = raw.join(repeated, F.col(YEAR).eqNullSafe(F.col("_y")) & F.col(key).eqNullSafe(F.col("_k")), "left_semi")
     whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(YEAR, key).agg(
         F.sum("_copies").alias("N_ROWS"),

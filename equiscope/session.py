@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,11 +20,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def _folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def has_shared_folder(spark: SparkSession) -> bool:
+    return bool(_folder(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for this session's checkpoints and outputs."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = _folder(spark)
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -37,6 +43,16 @@ def stable_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}"
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, so that several uses compute it once; ``df`` itself without such a folder."""
+    spark = df.sparkSession
+    if not has_shared_folder(spark):
+        return df
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
