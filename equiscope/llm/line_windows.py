@@ -69,9 +69,9 @@ def without_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "
         F.get("units", at)["at"].alias("first"), F.get("units", at + window_units - 1)["at"].alias("last"),
         F.xxhash64(*ahead(at, "a")).alias("a"), F.xxhash64(*ahead(at, "b")).alias("b")))
     windows = stored(filled.select("doc", F.inline(windows)), "line-windows")
-    # Most windows occur once, so only their hashes are counted; where they are matters for repeated ones alone.
-    repeated = windows.groupBy("a", "b").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
-    found = stored(windows.join(repeated, ["a", "b"]), "repeated-windows")
+    # Most windows occur once, so half of their hash is counted first; all else matters for repeated ones alone.
+    repeated = windows.groupBy("a").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    found = stored(windows.join(repeated, "a"), "repeated-windows")
     earliest = found.groupBy("a", "b").agg(F.min(F.struct("doc", "first")).alias("earliest"))
     later = (found.join(earliest, ["a", "b"]).filter(F.struct("doc", "first") != F.col("earliest"))
              .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
