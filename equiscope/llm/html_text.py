@@ -2,12 +2,13 @@
 
 A page is read as one row of tokens: texts, and opening and closing tags. Words score above zero
 and tags below, so the contiguous run with the highest sum is where running text is densest. A
-linear scan finds it. Elements that are never main text (menus, adverts, forms, scripts, reader
-comments) may lie inside the run; their text scores nothing and is left out of the result.
+linear scan finds it. Words of links score nothing: lists of links cost only.
 
 The scores come from labelled pages: pages whose own markup says where the main part lies
 (`article`, `main` or an `articleBody` property). The rarer a tag is in main parts, the more it
-costs; the rarer plain words are elsewhere, the more they earn.
+costs; the rarer words are elsewhere, the more they earn. Words in class names are scored like tags.
+An element inside the run whose tag or class name scores very low (menus, adverts, reader comments), or a list
+of links, is left out of the result. Well-known names start with a low score, others are learned.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -30,8 +31,8 @@ TRAINING_PAGES = 400
 
 #: Elements whose content is not markup.
 RAW = "script|style|textarea|title|noscript|iframe|template"
-#: Elements that are no part of the main text wherever they stand. A `header` is one unless it is the main part's own.
-ASIDE = frozenset("head nav footer aside form menu dialog object svg math canvas select button".split())
+#: Elements that score low wherever they stand. A `header` does unless it is the main part's own.
+ASIDE = frozenset("head header nav footer aside form menu dialog object svg math canvas select button".split())
 #: Elements that begin and end a block of text.
 BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -39,12 +40,14 @@ BLOCK = frozenset(
     "thead tr ul".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark it as no part of the main text.
-ASIDE_NAMES = re.compile(
-    r"(?i)(?<![a-z0-9])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|"
-    r"modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|related|recommended|share|social|newsletter|subscribe|"
-    r"comments?|replies|disqus|footer|masthead|pagination|toolbar|complementary|contentinfo)(?![a-z0-9])")
-#: Elements that such words don't mark: they say how the page looks ("has-sidebar", "comments-open").
+#: Words in an element's class, id or role that score low from the start.
+ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar related recommended share social newsletter subscribe "
+    "comment comments reply replies disqus footer masthead pagination toolbar complementary contentinfo".split())
+#: Those that may also be what a section of the main text is about ("related-work").
+TOPICS = frozenset("banner consent menu navigation notice promo related share social".split())
+#: Elements whose names don't count: they say how the page looks ("has-sidebar", "comments-open").
 PARTS = frozenset("html body main article".split())
 #: Names of an article that is a reader's comment.
 COMMENT = re.compile(r"(?i)(?<![a-z0-9-])comment(?:-body)?(?![a-z0-9-])")
@@ -58,6 +61,23 @@ _TOKEN = re.compile(
     rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|[\"'].*\Z|\Z)"
     r"|(?P<text>[^<]+|<)")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
+_WORD = re.compile("[a-z0-9]+")
+
+
+#: What an opening tag ends if it is still open, and the elements beyond which it ends nothing.
+_ENDED = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+    "option": (("option",), ("select",)),
+}
+_CLOSED_BY_BLOCKS = (("p",), ("table", "td", "th", "button", "object"))
+
+#: Examples that every score starts from, half of them in main parts; well-known asides start with more outside.
+PRIOR, ASIDE_PRIOR = 10, 100
+#: Score below which an element is left out: fewer than one of 20 such elements are in main parts.
+LEFT_OUT = math.log(0.05) / 2
 
 
 class Token(NamedTuple):
@@ -65,112 +85,214 @@ class Token(NamedTuple):
 
     name: str
     text: str
-    aside: bool  # in an element that is never main text
+    aside: bool  # in an element that is left out
     main: bool  # in markup that names itself the main part
+    linked: bool  # in a link
+
+
+class _Element(NamedTuple):
+    """An open element, and what had been read of the page when it began."""
+
+    name: str
+    aside: bool
+    main: bool
+    linked: bool
+    doubt: int | None  # the doubtful element that its text belongs to, if no sure aside is between
+    names: frozenset[str] = frozenset()
+    token: int = 0
+    plain: int = 0
+    links: int = 0
+    cost: float = 0.0
+    main_text: int = 0
+
 
+class _Doubt:
+    """An element that is left out unless it turns out to hold the main part, or to be a section of it."""
 
-def tokens(page: str) -> list[Token]:
-    """The page's texts and tags in order. An end tag closes what is open inside its element.
+    def __init__(self, outer: int | None, is_form: bool, is_topic: bool):
+        self.outer, self.is_form, self.is_topic = outer, is_form, is_topic
+        self.has_main = self.has_article = False
+        self.size = self.linked = 0
+
+
+def _share_score(inside: float, outside: float) -> float:
+    """Each of an element's two tags takes half of the logarithm of its share in main parts."""
+    return math.log((inside + PRIOR / 2) / (inside + outside + PRIOR)) / 2
+
+
+#: Scores before anything is learned. Names begin with a dot.
+FIRST_SCORES = dict.fromkeys([*sorted(ASIDE), *(f".{name}" for name in sorted(ASIDE_NAMES))], _share_score(0, ASIDE_PRIOR))
+
+
+def tokens(page: str, scores: dict[str, float] = FIRST_SCORES) -> list[Token]:
+    """The page's texts and tags in order, in time that grows with the page's length only.
 
     A form, or an element with an aside's name, is none if it stands around the main part of the page.
     """
-    found, around = _read(page, frozenset())
-    return _read(page, around)[0] if around else found
+    return _read(page, scores)[0]
 
 
-def _read(page: str, around: frozenset[int]) -> tuple[list[Token], frozenset[int]]:
-    """Tokens, with elements that begin at `around` taken as no asides, and where other elements around the main part begin.
+def _read(page: str, scores: dict[str, float]) -> tuple[list[Token], Counter, Counter]:
+    """Tokens, and how many elements with each name hold or are in the main part, and how many neither."""
+    found = _read_once(page, scores, frozenset())
+    return (_read_once(page, scores, found[3]) if found[3] else found)[:3]
 
-    Such an element holds a `main`, or it is a form or holds an article and has more text than stands outside of all asides.
-    """
+
+def _read_once(page: str, scores: dict[str, float], kept: frozenset[int]) -> tuple[list[Token], Counter, Counter, frozenset[int]]:
+    """As `_read`, with elements that begin at `kept` not left out, and where the others begin that shouldn't be."""
     out: list[Token] = []
-    doubtful: dict[int, list] = {}  # by place: the doubtful element around it, whether it holds a `main`, an article, its text's length, whether it is a form
-    outside = 0
-    open_elements = [("", False, False, None)]  # the last is the doubtful element that a text belongs to, if no sure aside is between
+    doubtful: dict[int, _Doubt] = {}
+    inside, elsewhere = Counter(), Counter()
+    lists: list[tuple[int, int]] = []  # lists of links, by their first and last token
+    outside = plain = links = main_text = 0
+    cost = 0.0
+    open_elements = [_Element("", False, False, False, None)]
+    places: dict[str, list[int]] = defaultdict(list)  # where each name stands among the open elements
+
+    def close(depth: int) -> None:
+        while len(open_elements) > depth:
+            ended = open_elements.pop()
+            places[ended.name].pop()
+            if ended.name in ("ul", "ol") and plain == ended.plain and links - ended.links > 2 and cost < ended.cost:
+                lists.append((ended.token, len(out)))
+            (inside if ended.main or main_text > ended.main_text else elsewhere).update(ended.names)
+
+    def last(names: tuple[str, ...]) -> int:
+        return max((places[name][-1] for name in names if places[name]), default=0)
+
+    low = lambda feature: scores.get(feature, 0.0) < LEFT_OUT
     for found in _TOKEN.finditer(page):
-        _, aside, main, doubt = open_elements[-1]
         if (text := found["text"]) is not None:
-            out.append(Token("", text, aside, main))
+            _, aside, main, linked, doubt, *_ = open_elements[-1]
+            out.append(Token("", text, aside, main, linked))
+            size = len(text.strip())
             if not aside:
-                outside += len(text.strip())
+                outside += size
+                main_text += size if main else 0
             elif doubt is not None:
-                doubtful[doubt][3] += len(text.strip())
+                doubtful[doubt].size += size
+                doubtful[doubt].linked += size if linked else 0
+            if not linked and any(map(str.isalnum, text)):
+                plain += 1
         elif (name := found["tag"]) is None:
             continue
         elif found["close"]:
             name = name.lower()
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == name:
-                    del open_elements[depth:]
-                    break
-            out.append(Token(f"/{name}", "", aside, main))
+            _, aside, main, linked, *_ = open_elements[-1]
+            out.append(Token(f"/{name}", "", aside, main, linked))
+            if places[name]:
+                close(places[name][-1])
         else:
             name, attributes = name.lower(), found["attributes"]
-            names = " ".join(_NAMES.findall(attributes)) if "=" in attributes else ""
-            comment = name == "article" and bool(names and COMMENT.search(names))
-            if name in ASIDE and name != "form" or name == "header" and not main:
+            for ended, beyond in filter(None, (_ENDED.get(name), _CLOSED_BY_BLOCKS if name in BLOCK else None)):
+                if (depth := last(ended)) > last(beyond):
+                    close(depth)
+            _, aside, main, linked, doubt, *_ = open_elements[-1]
+            spelled = " ".join(_NAMES.findall(attributes)).lower() if "=" in attributes else ""
+            names = frozenset(f".{word}" for word in _WORD.findall(spelled)) if name not in PARTS else frozenset()
+            comment = name == "article" and bool(spelled and COMMENT.search(spelled)) and low(".comment")
+            telling = {word for word in names if low(word)}
+            if name in ASIDE and name != "form" and low(name) and not (name == "header" and main):
                 aside, doubt = True, None
-            elif found.start() not in around and (name == "form" or comment or name not in PARTS and names and ASIDE_NAMES.search(names)):
+            elif found.start() not in kept and (name == "form" and low(name) or comment or telling):
                 if not aside or doubt is not None:
-                    doubtful[found.start()] = [doubt, False, False, 0, name == "form"]
+                    is_topic = name == "section" and main and all(word[1:] in TOPICS for word in telling)
+                    doubtful[found.start()] = _Doubt(doubt, name == "form", is_topic)
                     doubt = found.start()
                 aside = True
-            elif doubt is not None and name in ("article", "main"):
-                doubtful[doubt][1 if name == "main" else 2] = True
-            main = main or name in ("article", "main") or "articlebody" in names.lower()
-            out.append(Token(name, "", aside, main))
-            if name not in VOID and not attributes.endswith("/"):
-                open_elements.append((name, aside, main, doubt))
-    for outer, has_main, has_article, size, _ in reversed(doubtful.values()):
-        if outer is not None:
-            doubtful[outer][1] |= has_main
-            doubtful[outer][2] |= has_article
-            doubtful[outer][3] += size
-    return out, frozenset(at for at, (_, has_main, has_article, size, is_form) in doubtful.items()
-                          if has_main or (has_article or is_form) and size > outside)
-
-
-def kind(token: Token, was_aside: bool) -> str | None:
-    """What a token is scored as; nothing inside an aside element is, only its beginning."""
-    if token.aside:
-        return None if was_aside else "aside"
-    if not token.name:
-        return "word"
-    return None if token.name.strip("/") in ("article", "main") else token.name
+            elif doubt is not None and name == "main":
+                doubtful[doubt].has_main = True
+            elif doubt is not None and name == "article":
+                doubtful[doubt].has_article = True
+            main = main or name in ("article", "main") or "articlebody" in spelled
+            linked = linked or name == "a"
+            out.append(Token(name, "", aside, main, linked))
+            has_no_end = attributes.endswith("/") and not attributes[-2:-1].strip("\"'\t\r\n ")  # not the end of a bare address
+            if name not in VOID and not has_no_end:
+                places[name].append(len(open_elements))
+                open_elements.append(_Element(name, aside, main, linked, doubt, names, len(out) - 1, plain, links, cost, main_text))
+            links += name == "a"
+            cost += scores.get(name, 0.0)
+    close(1)
+    end = 0
+    for begin, stop in sorted(lists):
+        for at in range(max(begin, end), stop):
+            out[at] = out[at]._replace(aside=True)
+        end = max(end, stop)
+    for doubt in reversed(doubtful.values()):
+        if doubt.outer is not None:
+            outer = doubtful[doubt.outer]
+            outer.has_main |= doubt.has_main
+            outer.has_article |= doubt.has_article
+            outer.size += doubt.size
+            outer.linked += doubt.linked
+    return out, inside, elsewhere, frozenset(
+        at for at, doubt in doubtful.items()
+        if doubt.has_main or (doubt.has_article or doubt.is_form) and doubt.size > outside
+        or doubt.is_topic and not doubt.has_article and 2 * doubt.linked < doubt.size)
 
 
 def learned_scores(pages: Iterable[str]) -> dict[str, float]:
-    """The score of each kind of token, from pages that mark their main part."""
-    inside, outside = Counter(), Counter()
+    """The score of each tag, class name and word, from pages that mark their main part."""
+    inside, outside = Counter(), Counter(dict.fromkeys(FIRST_SCORES, ASIDE_PRIOR))
     for page in pages:
-        was_aside = False
-        for token in tokens(page):
-            if what := kind(token, was_aside):
-                (inside if token.main else outside)[what] += len(token.text.split()) if what == "word" else 1
-            was_aside = token.aside
-    share_outside = lambda what: (outside[what] + 0.5) / (inside[what] + outside[what] + 1)
-    scores = {what: math.log(1 - share_outside(what)) for what in {*inside, *outside, "aside", ""}}
-    return scores | {"word": -math.log(share_outside("word"))}
+        found, names_inside, names_outside = _read(page, FIRST_SCORES)
+        # An advert in an article is still none of its text, so well-known asides only count elsewhere.
+        inside.update({name: n for name, n in names_inside.items() if name not in FIRST_SCORES})
+        outside.update(names_outside)
+        for token in found:
+            counts = inside if token.main and not token.aside else outside
+            if not token.name:
+                counts["word"] += len(token.text.split())
+            elif token.name[0] != "/" and (counts is outside or token.name not in FIRST_SCORES):
+                counts[token.name] += 1
+    scores = {what: _share_score(inside[what], outside[what]) for what in {*inside, *outside}}
+    return scores | {"word": -math.log((outside["word"] + PRIOR / 2) / (inside["word"] + outside["word"] + PRIOR))}
 
 
-def main_text(page: str, scores: dict[str, float]) -> str:
-    """The blocks of the page's best-scoring run, one a line."""
-    found, unseen = tokens(page), scores[""]
-    best, best_from, best_to = 0.0, 0, 0
-    total, begin, was_aside = 0.0, 0, False
-    for at, token in enumerate(found):
-        what = kind(token, was_aside)
-        was_aside = token.aside
-        if what == "word":
-            total += scores["word"] * len(token.text.split())
-        elif what:
-            total += scores.get(what, unseen)
+def best_run(values: Iterable[float]) -> tuple[int, int]:
+    """Begin and end of the contiguous run with the highest sum; an empty one if no value is above zero."""
+    best, best_from, best_to, total, begin = 0.0, 0, 0, 0.0, 0
+    for at, value in enumerate(values):
+        total += value
         if total <= 0:
             total, begin = 0.0, at + 1
         elif total > best:
             best, best_from, best_to = total, begin, at + 1
+    return best_from, best_to
+
+
+def _values(found: list[Token], scores: dict[str, float]) -> Iterator[float]:
+    """What each token adds to a run: nothing inside an element that is left out.
+
+    Where most of a page's running text is in marked main parts, words elsewhere add nothing either.
+    """
+    sizes = Counter()
+    for token in found:
+        if not token.name and not token.aside and not token.linked:
+            sizes[token.main] += len(token.text.split())
+    marked = sizes[True] > sizes[False]
+    for token in found:
+        if token.aside:
+            yield 0.0
+        elif token.name:
+            yield 0.0 if token.name.strip("/") in ("article", "main") else scores.get(token.name.strip("/"), 0.0)
+        else:
+            yield 0.0 if token.linked or marked and not token.main else scores["word"] * len(token.text.split())
+
+
+def main_text(page: str, scores: dict[str, float]) -> str:
+    """The blocks of the page's best-scoring run, one a line."""
+    found = tokens(page, scores)
+    begin, end = best_run(_values(found, scores))
+    if begin < end:  # a block is never cut, and short blocks at the edges of a marked main part belong to it
+        belongs = lambda token: token.main or token.name.strip("/") not in BLOCK
+        while begin > 0 and belongs(found[begin - 1]):
+            begin -= 1
+        while end < len(found) and belongs(found[end]):
+            end += 1
     blocks, block = [], []
-    for token in found[best_from:best_to]:
+    for token in found[begin:end]:
         if token.name.strip("/") in BLOCK:
             blocks.append("".join(block))
             block = []
