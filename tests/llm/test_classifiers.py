@@ -102,6 +102,44 @@ def test_wrapped_notices_and_several_in_one_line():
     assert stated("licensed under the GNU Lesser General Public License") == ["lgpl"]
 
 
+#: Made-up sentences, and the licences that each one states.
+UNSEEN = {
+    "License: MIT": ["mit"],
+    "The parser is MIT licensed and small": ["mit"],
+    "You may use it under the terms of the Apache 2.0 license.": ["apache"],
+    "Our tools use the BSD 3-Clause license everywhere": ["bsd"],
+    "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["gpl"],
+    "Apache License\nVersion 2.0, January 2004": ["apache"],
+    "SPDX-License-Identifier: GPL-2.0-only": ["gpl"],
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+    "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or any later version.": ["lgpl"],
+    "All photos: CC BY-NC 4.0 license": ["cc-by-nc"],
+    "Choose the MIT license or the Apache license": ["apache", "mit"],
+    "You need a driving license from the apache museum under the bridge": [],
+    "She studied at MIT and was licensed by the state": [],
+    "Permission to enter was granted free of charge to any person": [],
+    "The public library lends general software": [],
+}
+
+
+def test_unseen_wordings_in_long_paragraphs():
+    model = licences.fit([text for text, _ in sentences(200, 4)])
+    more = [text for text, _ in sentences(400, 5)]
+    for text, expected in UNSEEN.items():
+        for around in ("", " ".join(more)):  # also far inside a paragraph without an end
+            found = licences.scan(model, f"{around}\n{text}\n{around}")
+            assert sorted({family for _, _, family, _ in found}) == expected, text
+            assert all(1 <= at <= 1 + text.count("\n") for at, *_ in found)
+
+
+def test_windows_equal_one_by_one(monkeypatch):
+    model = licences.fit([text for text, _ in sentences(100, 4)])
+    words = [word for text in UNSEEN for word in licences.paragraphs(text.replace("\n", " "))[0]]
+    expected = licences.probabilities(model, words)
+    monkeypatch.setattr(licences, "BATCH", 2)
+    np.testing.assert_allclose(licences.probabilities(model, words), expected, atol=1e-6)
+
+
 def test_repeated_texts_count_once_in_samples(spark, monkeypatch):
     rows = [(f"text {k % 300}" if k < 600 else f"copy {k % 5}", "en") for k in range(9000)]
     docs = spark.createDataFrame(rows, "text string, lang string")
