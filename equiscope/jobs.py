@@ -17,11 +17,11 @@ from equiscope.functions import labels as L
 from equiscope.functions.names import year_from_name
 from equiscope.operators import reshape as U
 from equiscope.operators.ranking import average_rank, row_index, sort_by_key
-from equiscope.plans import audits, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T
+from equiscope.plans import audits, comparisons, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T
 from equiscope.plans.indicators import YEAR, latest_columns, latest_measures, latest_panel
 from equiscope.session import run_folder, stable_folder
 from equiscope.sources.sinks import read_report, read_tidy_csv, write_partitioned, write_tidy_csv
-from equiscope.sources.tables import METRO_TABLE, margin_rows, metro_rows, read_table, tract_rows
+from equiscope.sources.tables import METRO_TABLE, METRO_BY_TRACT_TABLE, margin_rows, metro_rows, read_table, tract_rows
 from equiscope.streaming import panel_store
 
 KEY = "CBSA"
@@ -462,6 +462,16 @@ def metro_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.segregation(tract_rows(spark, tables_dir))
 
 
+def age_adjusted_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro employment and poverty as they would be if all metros had the same ages and sexes."""
+    return comparisons.age_adjusted(metro_rows(spark, tables_dir))
+
+
+def metro_boundary_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far redrawn metro boundaries, not people's situation, change each metro's rates and ranks."""
+    return comparisons.boundary_effect(tract_rows(spark, tables_dir), read_table(spark, tables_dir, METRO_BY_TRACT_TABLE))
+
+
 def gap_people_by_tract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People with a disability who would have to be in work or out of poverty to close their metro's gap."""
     return N.people_to_close_gap(tract_rows(spark, tables_dir))

@@ -19,6 +19,7 @@ TRACT_SUFFIX = "tracts.csv"
 METRO_TABLE = "metro_extracts"
 TRACT_TABLE = "tract_extracts"
 MARGIN_TABLE = "metro_margins"
+METRO_BY_TRACT_TABLE = "tract_metros"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
