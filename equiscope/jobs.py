@@ -17,7 +17,7 @@ from equiscope.functions import labels as L
 from equiscope.functions.names import year_from_name
 from equiscope.operators import reshape as U
 from equiscope.operators.ranking import average_rank, row_index, sort_by_key
-from equiscope.plans import audits, comparisons, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T
+from equiscope.plans import audits, comparisons, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T, typology
 from equiscope.plans.indicators import YEAR, latest_columns, latest_measures, latest_panel
 from equiscope.session import run_folder, stable_folder
 from equiscope.sources.sinks import read_report, read_tidy_csv, write_partitioned, write_tidy_csv
@@ -457,6 +457,13 @@ def tract_five_year_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.pooled_rates(tract_rows(spark, tables_dir))
 
 
+def tract_types(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Each tract's type among eight with similar five-year rates; what the types are like is stored at ``target``."""
+    tracts, types = typology.types_of(typology.profiles(tract_rows(spark, tables_dir)))
+    types.write.parquet(target or run_folder(spark, "tract_types"))
+    return tracts
+
+
 def metro_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unevenly poverty, disability and renting are spread over each metro's tracts."""
     return N.segregation(tract_rows(spark, tables_dir))

@@ -32,8 +32,8 @@ def _since_2005(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(YEAR) >= K.FIRST_DISABILITY_YEAR)
 
 
-def pooled_rates(rows: DataFrame, years: int = 5, key: str = GEO) -> DataFrame:
-    """Every rate from the counts of the last ``years`` calendar years together, ranked within the year.
+def pooled_shares(rows: DataFrame, years: int = 5, key: str = GEO) -> DataFrame:
+    """Every rate from the counts of the last ``years`` calendar years together.
 
     Each year's counts follow its own formula, so a change of layout is no break.  N_YEARS tells how many years had both
     counts; without any, VALUE is null.  The window holds one geography's few years, however many geographies there are.
@@ -51,7 +51,12 @@ def pooled_rates(rows: DataFrame, years: int = 5, key: str = GEO) -> DataFrame:
     long = counts.select(YEAR, key, F.array(*pooled).alias("_pooled")).select(YEAR, key, F.inline("_pooled"))
     complement = F.col(NAME).isin([name for name in names if K.BY_NAME[name].complement])
     share = C.quotient("part", "universe", False).col
-    long = long.select(YEAR, key, NAME, F.when(complement, 1 - share).otherwise(share).alias("VALUE"), "N_YEARS")
+    return long.select(YEAR, key, NAME, F.when(complement, 1 - share).otherwise(share).alias("VALUE"), "N_YEARS")
+
+
+def pooled_rates(rows: DataFrame, years: int = 5, key: str = GEO) -> DataFrame:
+    """The rates of :func:`pooled_shares`, ranked within the year."""
+    long = pooled_shares(rows, years, key)
     ranked = average_rank(long, [YEAR, NAME], "VALUE", key, is_descending(F.col(NAME)))
     return ranked.select(YEAR, key, NAME, "VALUE", "RANK", "N_YEARS")
 
