@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscope.llm.components import components
+from equiscope.llm.id_filter import rows_with_ids
 from equiscope.llm.storage import stored
 from equiscope.llm.word_hashes import mixed, shingle_hashes, text_batches
 
@@ -190,7 +191,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     members = stored(banded.join(shared, "band").select("center", "doc", "n_shingles").distinct(), "candidates")
     # Few documents are candidates, so theirs are the only texts that move.
     texts = docs.select(F.col(id).cast("long").alias(id), text)
-    texts = stored(texts.join(members.select(F.col("doc").alias(id)).distinct(), id, "left_semi"), "candidate-texts")
+    texts = stored(rows_with_ids(texts, id, members.select(F.col("doc").alias(id))), "candidate-texts")
     how = (texts, id, text, words, similarity)
     near_first = components(_compared(_with_center(members), *how))
     more = _compared(_with_rest(members, near_first), *how)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscope.llm.components import components
+from equiscope.llm.id_filter import rows_with_ids
 from equiscope.llm.storage import stored
 from equiscope.llm.word_hashes import mixed, shingle_hashes, text_batches
 
@@ -274,7 +275,7 @@ def linked_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     clusters = stored(clusters.join(known.groupBy("doc").agg(F.sum("n_shingles").alias("n_shingles")), "doc"), "clusters")
     sizes = clusters.groupBy("cluster").agg(_parts(F.sum("n_shingles")).alias("parts"))
     clusters = clusters.join(sizes, "cluster")
-    compared = stored(texts.join(clusters.select("doc").distinct(), "doc", "left_semi"), "clustered-texts")
+    compared = stored(rows_with_ids(texts, "doc", clusters.select("doc")), "clustered-texts")
     several = sets.filter("size > 1").select("set_a", "set_b", F.col("doc").alias("first"))
     nodes = signed.drop("bitmap", "firsts").join(several, ["set_a", "set_b"], "left").withColumn("node", F.coalesce("first", "doc"))
     same_id = known.groupBy("doc").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc")
