@@ -20,7 +20,7 @@ from equiscope.operators.ranking import average_rank, row_index, sort_by_key
 from equiscope.plans import audits, comparisons, measures as M, neighbourhoods as N, precision as P, reports as R, tracts as T, typology
 from equiscope.plans.indicators import YEAR, latest_columns, latest_measures, latest_panel
 from equiscope.session import run_folder, stable_folder
-from equiscope.sources.sinks import read_report, read_tidy_csv, write_partitioned, write_tidy_csv
+from equiscope.sources.sinks import REPORT_FILES, read_report, read_tidy_csv, write_partitioned, write_tidy_csv
 from equiscope.sources.tables import METRO_TABLE, METRO_BY_TRACT_TABLE, margin_rows, metro_rows, read_table, tract_rows
 from equiscope.streaming import panel_store
 
@@ -51,7 +51,7 @@ def equity_report(spark: SparkSession, tables_dir: str, target: str | None = Non
     replaces what an earlier run left there.
     """
     target = target or stable_folder(spark, "equity_report")
-    write_partitioned(R.equity_report(metro_rows(spark, tables_dir), KEY), target, "YEAR")
+    write_partitioned(R.equity_report(metro_rows(spark, tables_dir), KEY), target, "YEAR", open_files=REPORT_FILES)
     return read_report(spark, target, KEY)
 
 
@@ -386,7 +386,7 @@ def tract_equity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The equity report with every tract ranked against all tracts of its year, stored by YEAR."""
     report = R.equity_report(tract_rows(spark, tables_dir), GEO)
     target = run_folder(spark, "tract_equity_report")
-    write_partitioned(report, target, "YEAR")
+    write_partitioned(report, target, "YEAR", open_files=REPORT_FILES)
     return read_report(spark, target, GEO)
 
 

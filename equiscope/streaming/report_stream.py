@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equiscope.plans import reports as R
 from equiscope.plans.indicators import YEAR
-from equiscope.sources.sinks import read_report, write_partitioned
+from equiscope.sources.sinks import REPORT_FILES, read_report, write_partitioned
 from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 
 BATCH = "BATCH"
@@ -30,7 +30,7 @@ def refresh_years(raw: DataFrame, report: str, years: list[int], key: str) -> No
     """Recompute the report of ``years`` from every row in ``raw`` and replace their partitions."""
     rows = raw.where(F.col(YEAR).isin(years)).drop(BATCH)
     out = R.equity_report(rows, key)
-    write_partitioned(out, report, "YEAR", replace_only_touched=True)
+    write_partitioned(out, report, "YEAR", replace_only_touched=True, open_files=REPORT_FILES)
 
 
 def refresh_batch(out: str, key: str, suffix: str):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from equiscope.plans import reports as R
 from equiscope.plans.indicators import YEAR
-from equiscope.sources.sinks import read_report, write_partitioned
+from equiscope.sources.sinks import REPORT_FILES, read_report, write_partitioned
 from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 
 
@@ -35,7 +35,7 @@ def build(spark: SparkSession, store: str, rows: DataFrame, key: str = "GEOID",
     kept = panel_rows(rows, suffix)
     kept.write.mode("overwrite").partitionBy(YEAR).parquet(f"{store}/raw")
     stored = spark.read.schema(kept.schema).parquet(f"{store}/raw")
-    write_partitioned(R.equity_report(stored, key), f"{store}/report", YEAR)
+    write_partitioned(R.equity_report(stored, key), f"{store}/report", YEAR, open_files=REPORT_FILES)
     _note(spark, store, [])
 
 
@@ -56,7 +56,7 @@ def merge(spark: SparkSession, store: str, delivery: DataFrame, key: str = "GEOI
         _note(spark, store, years)
         new.write.mode("append").partitionBy(YEAR).parquet(f"{store}/raw")
         touched = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years))
-        write_partitioned(R.equity_report(touched, key), f"{store}/report", YEAR, replace_only_touched=True)
+        write_partitioned(R.equity_report(touched, key), f"{store}/report", YEAR, replace_only_touched=True, open_files=REPORT_FILES)
         _note(spark, store, [])
     return years
 
