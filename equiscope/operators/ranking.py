@@ -148,24 +148,17 @@ def _key_image(df: DataFrame, key: str) -> Column:
 
 def _rank_within(df: DataFrame, part: Sequence[str], rank_col: str) -> DataFrame:
     """Average rank within each ``part`` window, numbers before missing values."""
-    part_cols = [F.col(c) for c in part]
-    tie_order = Window.partitionBy(*part_cols).orderBy(F.col("_rk_k").asc_nulls_last())
-    position_order = Window.partitionBy(*part_cols).orderBy(
+    order = Window.partitionBy(*[F.col(c) for c in part]).orderBy(
         F.col("_rk_k").asc_nulls_last(),
         F.col("_rk_asc").asc_nulls_last(),
         F.col("_rk_desc").desc_nulls_last(),
     )
-    # The position window is computed first; the tie window above it reuses
-    # its sort order, so the plan sorts each window once.
-    staged = df.withColumn("_rk_pos", F.row_number().over(position_order))
+    # Numbers have no key in the order, so equal ones are peers, and one window serves both kinds of rows.
     # With an ORDER BY, the default frame runs to the last peer of the current
     # row, so count(*) is the last position of the tie and rank() the first.
-    mean_position = (F.rank().over(tie_order) + F.count(F.lit(1)).over(tie_order)) / F.lit(2.0)
-    ranked = staged.withColumn(
-        rank_col,
-        F.when(F.col("_rk_k").isNull(), F.col("_rk_pos").cast("double")).otherwise(mean_position),
-    )
-    return ranked.drop("_rk_pos")
+    mean_position = (F.rank().over(order) + F.count(F.lit(1)).over(order)) / F.lit(2.0)
+    position = F.row_number().over(order).cast("double")
+    return df.withColumn(rank_col, F.when(F.col("_rk_k").isNull(), position).otherwise(mean_position))
 
 
 def _value_ranges(staged: DataFrame, groups: list[str], key: str, big: DataFrame,

@@ -20,6 +20,8 @@ from equiscope.functions import cells as C
 from equiscope.operators.dedup import latest_per_key
 
 YEAR = "YEAR"
+#: What tells deliveries of a geography-year apart, in the order in which later ones win.
+DELIVERY = ("loaded_at", "source_file")
 
 
 def ensure_cells(panel: DataFrame, cells: Sequence[str] = K.ALL_CELLS) -> DataFrame:
@@ -105,8 +107,8 @@ def latest_measures(rows: DataFrame, key: str, names: Sequence[str] = K.WIDE_ORD
     The latest row is the one with the greatest ``loaded_at``, then the
     greatest ``source_file``; exact repeats are copies and collapse.
     """
-    narrow = measure_frame(rows, key, names, carry=("loaded_at", "source_file"))
-    return latest_per_key(narrow, [YEAR, key], ["loaded_at", "source_file"], [YEAR, key, *names])
+    narrow = measure_frame(rows, key, names, carry=DELIVERY)
+    return latest_per_key(narrow, [YEAR, key], DELIVERY, [YEAR, key, *names])
 
 
 def latest_columns(rows: DataFrame, key: str, exprs: dict, cells: Sequence[str] = K.ALL_CELLS) -> DataFrame:

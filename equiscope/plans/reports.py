@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from equiscope import catalogue as K
 from equiscope.functions.labels import year_label
+from equiscope.operators.dedup import latest_per_key
 from equiscope.operators.ranking import average_rank
 from equiscope.operators.reshape import unpivot_measures
-from equiscope.plans.indicators import YEAR, latest_measures, measure_frame
+from equiscope.plans.indicators import DELIVERY, YEAR, latest_measures, measure_frame
 
 REPORT_COLUMNS = ("VALUE", "TOPIC_AREA", "EQUITY_GROUP", "EQUITY_CHARACTERISTIC", "MEASURE", "YEAR")
 
@@ -34,10 +35,11 @@ AGE_REPORT_NAMES = K.AGE_NAMES
 EQUITY_REPORT_NAMES = DISABILITY_REPORT_NAMES + AGE_REPORT_NAMES
 
 
-def _lookup(mapping: dict[str, str], name: str, alias: str) -> Column:
-    """``mapping[name]`` as one literal-map expression; unknown names give null."""
-    pairs = ", ".join(f"{_lit(k)}, {_lit(v)}" for k, v in mapping.items())
-    return F.expr(f"element_at(map({pairs}), `{name}`) AS `{alias}`")
+def _labels(name: str) -> Column:
+    """The labels of the measure ``name`` as a struct, from one literal map; unknown names give null."""
+    pairs = ", ".join(f"{_lit(m.name)}, struct({_lit(m.topic)} AS TOPIC_AREA, {_lit(m.group)} AS EQUITY_GROUP, "
+                      f"{_lit(m.characteristic)} AS EQUITY_CHARACTERISTIC)" for m in K.ALL_MEASURES)
+    return F.expr(f"element_at(map({pairs}), `{name}`)")
 
 
 def _lit(text: str) -> str:
@@ -69,9 +71,11 @@ def label_long(ranked: DataFrame, key: str) -> DataFrame:
     A rate yields a 'Measure' and a 'Rank of measure' row; an odds ratio only
     its 'Rank of disparity' row.
     """
-    name = F.col("MEASURE_NAME")
-    disparity = name.isin(list(K.DISPARITY_NAMES))
-    kinds = ranked.unpivot([YEAR, key, "MEASURE_NAME"], ["VALUE", "RANK"], "_KIND", "_V")
+    # Labels are looked up before a row becomes two.
+    named = ranked.select(year_label(F.col(YEAR)).alias(YEAR), key, "VALUE", "RANK", _labels("MEASURE_NAME").alias("_LABELS"),
+                          F.col("MEASURE_NAME").isin(list(K.DISPARITY_NAMES)).alias("_DISPARITY"))
+    disparity = F.col("_DISPARITY")
+    kinds = named.unpivot([YEAR, key, "_LABELS", "_DISPARITY"], ["VALUE", "RANK"], "_KIND", "_V")
     kinds = kinds.where(~(disparity & (F.col("_KIND") == "VALUE")))
     measure = (
         F.when(F.col("_KIND") == "VALUE", F.lit(K.MEASURE_VALUE))
@@ -81,11 +85,11 @@ def label_long(ranked: DataFrame, key: str) -> DataFrame:
     return kinds.select(
         F.col(key),
         F.col("_V").alias("VALUE"),
-        _lookup({m.name: m.topic for m in K.ALL_MEASURES}, "MEASURE_NAME", "TOPIC_AREA"),
-        _lookup({m.name: m.group for m in K.ALL_MEASURES}, "MEASURE_NAME", "EQUITY_GROUP"),
-        _lookup({m.name: m.characteristic for m in K.ALL_MEASURES}, "MEASURE_NAME", "EQUITY_CHARACTERISTIC"),
+        "_LABELS.TOPIC_AREA",
+        "_LABELS.EQUITY_GROUP",
+        "_LABELS.EQUITY_CHARACTERISTIC",
         measure.alias("MEASURE"),
-        year_label(F.col(YEAR)).alias("YEAR"),
+        YEAR,
     )
 
 
@@ -130,6 +134,20 @@ def age_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True) ->
     return report(rows, key, AGE_REPORT_NAMES, deduplicate)
 
 
+def delivered_measures(rows: DataFrame, key: str) -> DataFrame:
+    """What the equity report needs of each delivered row: its measures in place of its cells.
+
+    A report kept current can store these rows, a tenth as wide, and publish any year again from them.
+    """
+    return measure_frame(rows.where(F.col(YEAR) >= K.FIRST_DISABILITY_YEAR), key, EQUITY_REPORT_NAMES, DELIVERY)
+
+
+def equity_report_of_measures(delivered: DataFrame, key: str) -> DataFrame:
+    """The equity report from rows of :func:`delivered_measures`; the latest delivery of a geography-year counts."""
+    wide = latest_per_key(delivered, [YEAR, key], DELIVERY, EQUITY_REPORT_NAMES)
+    return label_long(rank_long(wide, key, EQUITY_REPORT_NAMES), key)
+
+
 def equity_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True) -> DataFrame:
     """Both reports for every year from 2005 on: 44 rows per geography-year, from one scan."""
     kept = rows.where(F.col(YEAR) >= K.FIRST_DISABILITY_YEAR)

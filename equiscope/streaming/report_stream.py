@@ -1,9 +1,9 @@
 """Keep the tract equity report current while deliveries arrive as a stream.
 
-Each micro-batch of delivered rows is stored under ``out/raw`` in a
-partition of its own batch id, so a batch re-run after a failure replaces
-exactly what it wrote before.  Every year that received rows is then
-recomputed from all rows stored for it so far and its partition of the
+The measures of each micro-batch's rows are stored under ``out/measures`` in
+a partition of its own batch id, so a batch re-run after a failure replaces
+exactly what it wrote before.  The cells stay in the delivered files alone.
+Every year that received rows is then recomputed from all rows stored for it so far and its partition of the
 published report (``out/report``, partitioned by YEAR) is replaced; other
 years keep their rows.  Late files and re-deliveries of a year simply
 trigger that year's recomputation, where the latest delivery wins.
@@ -26,27 +26,25 @@ from equiscope.sources.tables import TRACT_SUFFIX, panel_rows
 BATCH = "BATCH"
 
 
-def refresh_years(raw: DataFrame, report: str, years: list[int], key: str) -> None:
-    """Recompute the report of ``years`` from every row in ``raw`` and replace their partitions."""
-    rows = raw.where(F.col(YEAR).isin(years)).drop(BATCH)
-    out = R.equity_report(rows, key)
+def refresh_years(stored: DataFrame, report: str, years: list[int], key: str) -> None:
+    """Recompute the report of ``years`` from every row in ``stored`` and replace their partitions."""
+    out = R.equity_report_of_measures(stored.where(F.col(YEAR).isin(years)), key)
     write_partitioned(out, report, "YEAR", replace_only_touched=True, open_files=REPORT_FILES)
 
 
 def refresh_batch(out: str, key: str, suffix: str):
-    """foreachBatch handler: store the batch's rows, then refresh the years they touch."""
+    """foreachBatch handler: store the measures of the batch's rows, then refresh the years they touch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = panel_rows(batch, suffix).withColumn(BATCH, F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH, YEAR).parquet(f"{out}/raw"))
+        rows = R.delivered_measures(panel_rows(batch, suffix), key).withColumn(BATCH, F.lit(batch_id))
+        write_partitioned(rows, f"{out}/measures", [BATCH, YEAR], replace_only_touched=True, open_files=REPORT_FILES)
         # A batch may hold rows of other files only, and then nothing is stored to tell the columns by.
-        raw = spark.read.schema(rows.schema).parquet(f"{out}/raw")
+        stored = spark.read.schema(rows.schema).parquet(f"{out}/measures")
         # One value per year present in the batch.
-        years = [r[0] for r in raw.where(F.col(BATCH) == batch_id).select(YEAR).distinct().collect() if r[0] is not None]
+        years = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(YEAR).distinct().collect()]
         if years:
-            refresh_years(raw, f"{out}/report", years, key)
+            refresh_years(stored, f"{out}/report", years, key)
 
     return handle
 

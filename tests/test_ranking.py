@@ -120,3 +120,11 @@ def test_rows_without_a_group_keep_their_ranks_when_groups_are_split(spark):
     df = spark.createDataFrame(rows, "YEAR int, CBSA long, VALUE double")
     found = [average_rank(df, ["YEAR"], "VALUE", "CBSA", split_above=n, size_col="N").collect() for n in (10, None)]
     assert len(found[0]) == 100 and {(r.CBSA, r.RANK, r.N) for r in found[0]} == {(r.CBSA, r.RANK, r.N) for r in found[1]}
+
+
+def test_numbers_and_missing_values_share_one_window(spark, capsys):
+    rows = spark.createDataFrame([(1, 3, 0.5), (1, 2, None), (1, 1, None), (1, 4, 0.5), (1, 1, None)], "g int, k long, v double")
+    ranked = average_rank(rows, ["g"], "v", "k")
+    ranked.explain("simple")
+    assert capsys.readouterr().out.count("- Window [") == 1
+    assert sorted((r.k, r.RANK) for r in ranked.collect()) == [(1, 3.0), (1, 4.0), (2, 5.0), (3, 1.5), (4, 1.5)]
