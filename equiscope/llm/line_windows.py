@@ -23,8 +23,15 @@ WINDOW_UNITS = 3
 #: Initials, abbreviations and lists of single words make no units of their own.
 BREAK = r"""(?<=[.!?;:,"')\]]\s)(?<=[^.!?;:,]{24}[.!?;:,]["')\]]{0,2}\s)(?=\s*\S)"""
 #: The same for lines with full-width marks or curved quotes, which take longer to break.
-WIDE = "[。！？；，”»]"
+#: Only characters outside ASCII are compared with them, as Java is slow to try a set of such characters.
+WIDE = r"[^\x00-\x7f](?<=[。！？；，”»])"
 WIDE_BREAK = rf"""{BREAK}|(?<=[”»]\s)(?<=[^.!?;:,]{{24}}[.!?;:,][”»]\s)(?=\s*\S)|(?<=[。！？；，])(?<=[^。！？；，]{{8}}.)(?=.)"""
+#: What stands before such breaks in a whole text. It begins with the mark, so other characters are passed quickly.
+BEFORE_BREAK = r"""[.!?;:,]["')\]]{0,2}[ \t\x0b\f\r](?<=[^.!?;:,\n]{24}[.!?;:,]["')\]]{0,2}\s)(?=[ \t\x0b\f\r]*\S)"""
+BEFORE_WIDE_BREAK = (rf"""{BEFORE_BREAK}|[.!?;:,][”»][ \t\x0b\f\r](?<=[^.!?;:,\n]{{24}}[.!?;:,][”»]\s)(?=[ \t\x0b\f\r]*\S)"""
+                     r"|[^\x00-\x7f](?<=[。！？；，])(?<=[^。！？；，\n]{8}.)(?=.)")
+#: Written at the breaks of a text that doesn't hold it.
+SEPARATOR = "\x1f"
 #: White space that doesn't count at a unit's ends.
 SPACE = " \t\n\x0b\f\r"
 
@@ -38,6 +45,14 @@ def _units(line: Column) -> Column:
     return F.when(F.rlike(line, F.lit(WIDE)), F.split(line, WIDE_BREAK, -1)).otherwise(F.split(line, BREAK, -1))
 
 
+def _lines(text: Column) -> Column:
+    """The units of each line. Breaks are found in the whole text at once; line by line only if it holds the separator."""
+    marked = F.when(F.rlike(text, F.lit(WIDE)), F.regexp_replace(text, F.lit(BEFORE_WIDE_BREAK), F.lit(f"$0{SEPARATOR}"))).otherwise(
+        F.regexp_replace(text, F.lit(BEFORE_BREAK), F.lit(f"$0{SEPARATOR}")))
+    return F.when(F.contains(text, F.lit(SEPARATOR)), F.transform(F.split(text, "\n", -1), _units)).otherwise(
+        F.transform(F.split(marked, "\n", -1), lambda line: F.split(line, SEPARATOR, -1)))
+
+
 def _merged(spans: Column) -> Column:
     """Overlapping ones of the sorted `spans` as one each; a window that begins later also ends later."""
     begins = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["last"] < span["first"]))
@@ -56,7 +71,7 @@ def without_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "
     one document and get equal results.
     """
     name = F.struct(F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("hash"))
-    lines = F.transform(F.split(F.col(text), "\n", -1), _units)
+    lines = _lines(F.col(text))
     trimmed = F.flatten(F.transform(lines, lambda units, line: F.transform(units, lambda unit, at: F.struct(
         _place(line, at).alias("at"), F.btrim(unit, F.lit(SPACE)).alias("unit")))))
     filled = (docs.filter(F.col(text).isNotNull()).select(name.alias("doc"), trimmed.alias("units"))

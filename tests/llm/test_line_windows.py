@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from equiscope.llm import line_windows as L
 
 SCHEMA = "doc_id long, text string, line string, first int"
@@ -54,3 +56,16 @@ def test_passages_inside_lines(spark):
 
 def test_empty_table(spark):
     assert L.without_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_breaks_of_whole_texts_are_those_of_their_lines(spark):
+    draw = random.Random(5)
+    # Made-up texts of characters that matter to breaks.
+    parts = ["some more words here", "eight nine ten", "一二三四五六七八九", "é😀", " ", "  ", "\t", "\r", "\n", "\n\n", ". ", ", ", "! ", "?", '." ', ".') ", ".” ", "!» ", "。", "，", "”", "\u2028"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000)]
+    texts += [text + "\x1f" for text in texts[:300]] + [text.encode("ascii", "ignore").decode() for text in texts] + [None]
+    text = F.col("text")
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        L._lines(text).alias("whole"), F.transform(F.split(text, "\n", -1), L._units).alias("by_line")).collect()
+    assert [row.whole for row in rows] == [row.by_line for row in rows]
+    assert sum(len(line) > 1 for row in rows[:-1] for line in row.whole) > 1000
