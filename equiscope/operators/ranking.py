Report stream: rank stored measures without writing and counting them first

Symptom: equity_report_stream wrote the long table of measures to disk for each batch and read it twice, once to count its groups and once to rank them.
Fix: the stored measures are counted by year, which reads no column. If no year is too large for one ranking task, they are ranked straight from the store. Larger years are still written, counted and split as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1983 -> 1654 s, shuffle 3.31 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.81 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 8768 -> 8054 s, shuffle 20.63 -> 20.72 GB, spill 0.00 -> 0.00 GB, read 32.05 -> 22.12 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 1691 -> 1896 s, shuffle 3.32 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.79 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -54,6 +54,7 @@ def average_rank(
     rank_col: str = "RANK",
     split_above: int | None = None,
     size_col: str | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the average rank of ``value`` within each ``by`` group.
 
@@ -70,13 +71,18 @@ def average_rank(
 
     Groups are counted when the plan is built.  So that ``df`` isn't computed a second time for the ranks, it is
     written to the session's shared folder first, if there is one; it should hold the columns needed and no more.
+    A caller that knows a number of rows that no group exceeds gives it as ``most_rows``.  If such a group needs no
+    splitting, ``df`` is neither counted nor written.
 
     ``size_col``, if given, receives the number of rows in the row's group:
     a count over the ranking window when no group was split, otherwise a
     grouped count joined back, so a big group is never gathered into one task.
     """
     limit = split_above if split_above is not None else split_rows(df.sparkSession)
-    df = computed_once(df.withColumn("_rk_down", _direction(descending)), "to_rank")
+    all_small = most_rows is not None and most_rows <= limit
+    df = df.withColumn("_rk_down", _direction(descending))
+    if not all_small:
+        df = computed_once(df, "to_rank")
     desc = F.col("_rk_down")
     v = F.col(value).cast("double")
     # Sort key: ascending in the rank's direction.  NaN becomes null so it
@@ -100,7 +106,7 @@ def average_rank(
     helpers = ["_rk_down", "_rk_k", "_rk_asc", "_rk_desc", "_rk_s", "_rk_img"]
     if not by:
         helpers.append("_rk_all")
-    big = _big_sections(staged, [*groups, "_rk_s"], limit)
+    big = None if all_small else _big_sections(staged, [*groups, "_rk_s"], limit)
     if big is None:
         # No group needs splitting: one window per group, one shuffle.
         ranked = _rank_within(staged, groups, rank_col)

@@ -58,11 +58,14 @@ def measures_wide(rows: DataFrame, key: str, names: Sequence[str], deduplicate:
     return measure_frame(rows, key, names)
 
 
-def rank_long(wide: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """(YEAR, key, MEASURE_NAME, VALUE, RANK): each measure ranked within its year."""
+def rank_long(wide: DataFrame, key: str, names: Sequence[str], most_rows: int | None = None) -> DataFrame:
+    """(YEAR, key, MEASURE_NAME, VALUE, RANK): each measure ranked within its year.
+
+    ``most_rows``, if known, is a number of rows that no year of ``wide`` exceeds.
+    """
     long = unpivot_measures(wide, [YEAR, key], list(names))
     return average_rank(long, [YEAR, "MEASURE_NAME"], "VALUE", key,
-                        descending=is_descending(F.col("MEASURE_NAME")))
+                        descending=is_descending(F.col("MEASURE_NAME")), most_rows=most_rows)
 
 
 def label_long(ranked: DataFrame, key: str) -> DataFrame:
@@ -142,10 +145,18 @@ def delivered_measures(rows: DataFrame, key: str) -> DataFrame:
     return measure_frame(rows.where(F.col(YEAR) >= K.FIRST_DISABILITY_YEAR), key, EQUITY_REPORT_NAMES, DELIVERY)
 
 
+def most_rows_of_a_year(stored: DataFrame) -> int:
+    """Rows of the year that has most of them."""
+    return stored.groupBy(YEAR).count().agg(F.max("count")).first()[0] or 0
+
+
 def equity_report_of_measures(delivered: DataFrame, key: str) -> DataFrame:
-    """The equity report from rows of :func:`delivered_measures`; the latest delivery of a geography-year counts."""
+    """The equity report from rows of :func:`delivered_measures`; the latest delivery of a geography-year counts.
+
+    ``delivered`` is a table stored by YEAR, so its rows can be counted by year without reading any column.
+    """
     wide = latest_per_key(delivered, [YEAR, key], DELIVERY, EQUITY_REPORT_NAMES)
-    return label_long(rank_long(wide, key, EQUITY_REPORT_NAMES), key)
+    return label_long(rank_long(wide, key, EQUITY_REPORT_NAMES, most_rows_of_a_year(delivered)), key)
 
 
 def equity_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True) -> DataFrame:
