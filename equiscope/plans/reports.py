@@ -120,10 +120,10 @@ def rejected_years(rows: DataFrame) -> DataFrame:
         "REASON", F.lit(f"no disability formula before {K.FIRST_DISABILITY_YEAR}"))
 
 
-def report(rows: DataFrame, key: str, names: Sequence[str], deduplicate: bool = True) -> DataFrame:
-    """Labelled long report of ``names`` over all years of ``rows``."""
+def report(rows: DataFrame, key: str, names: Sequence[str], deduplicate: bool = True, most_rows: int | None = None) -> DataFrame:
+    """Labelled long report of ``names`` over all years of ``rows``; ``most_rows`` is as in :func:`rank_long`."""
     wide = measures_wide(rows, key, names, deduplicate)
-    return label_long(rank_long(wide, key, names), key)
+    return label_long(rank_long(wide, key, names, most_rows), key)
 
 
 def disability_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True,
@@ -159,7 +159,10 @@ def equity_report_of_measures(delivered: DataFrame, key: str) -> DataFrame:
     return label_long(rank_long(wide, key, EQUITY_REPORT_NAMES, most_rows_of_a_year(delivered)), key)
 
 
-def equity_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True) -> DataFrame:
-    """Both reports for every year from 2005 on: 44 rows per geography-year, from one scan."""
+def equity_report(rows: DataFrame, key: str = "CBSA", deduplicate: bool = True, most_rows: int | None = None) -> DataFrame:
+    """Both reports for every year from 2005 on: 44 rows per geography-year, from one scan.
+
+    For rows stored by YEAR, ``most_rows`` can be had from :func:`most_rows_of_a_year`; the ranks then take one pass.
+    """
     kept = rows.where(F.col(YEAR) >= K.FIRST_DISABILITY_YEAR)
-    return report(kept, key, EQUITY_REPORT_NAMES, deduplicate)
+    return report(kept, key, EQUITY_REPORT_NAMES, deduplicate, most_rows)

@@ -29,13 +29,17 @@ def _noted(spark: SparkSession, store: str) -> list[int]:
     return [r[0] for r in spark.read.schema(f"{YEAR} int").parquet(f"{store}/pending").collect()]
 
 
+def _report(stored: DataFrame, key: str) -> DataFrame:
+    return R.equity_report(stored, key, most_rows=R.most_rows_of_a_year(stored))
+
+
 def build(spark: SparkSession, store: str, rows: DataFrame, key: str = "GEOID",
           suffix: str = TRACT_SUFFIX) -> None:
     """First run: store the rows and publish the report of every year, in place of whatever the store held."""
     kept = panel_rows(rows, suffix)
     kept.write.mode("overwrite").partitionBy(YEAR).parquet(f"{store}/raw")
     stored = spark.read.schema(kept.schema).parquet(f"{store}/raw")
-    write_partitioned(R.equity_report(stored, key), f"{store}/report", YEAR, open_files=REPORT_FILES)
+    write_partitioned(_report(stored, key), f"{store}/report", YEAR, open_files=REPORT_FILES)
     _note(spark, store, [])
 
 
@@ -56,7 +60,7 @@ def merge(spark: SparkSession, store: str, delivery: DataFrame, key: str = "GEOI
         _note(spark, store, years)
         new.write.mode("append").partitionBy(YEAR).parquet(f"{store}/raw")
         touched = spark.read.schema(rows.schema).parquet(f"{store}/raw").where(F.col(YEAR).isin(years))
-        write_partitioned(R.equity_report(touched, key), f"{store}/report", YEAR, replace_only_touched=True, open_files=REPORT_FILES)
+        write_partitioned(_report(touched, key), f"{store}/report", YEAR, replace_only_touched=True, open_files=REPORT_FILES)
         _note(spark, store, [])
     return years
 
