@@ -93,8 +93,9 @@ def shingle_hashes(texts: list[str], words: int, lower: bool = False) -> tuple[n
     whole[(np.cumsum(counts) - counts)[counts > 0]] = True
     kept = (left >= words) | whole
     run, owner = mixed(run[kept]), owner[kept]
-    order = np.lexsort((run, owner))
-    run, owner = run[order], owner[order]
+    sizes = np.bincount(owner, minlength=len(texts))
+    for start, end in zip((np.cumsum(sizes) - sizes).tolist(), np.cumsum(sizes).tolist(), strict=True):
+        run[start:end].sort()  # cheaper than one sort of all that has to order them by text as well
     first = np.ones(len(run), bool)
     first[1:] = (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])
     return run[first], np.bincount(owner[first], minlength=len(texts))
